@@ -18,6 +18,7 @@ from offerlake.functions.dates import iso_week, iso_year, week_start
 from offerlake.functions.offers import canonical_offer
 from offerlake.operators.clicks import flag_clicked
 from offerlake.plans.periods import between, newest_day, period_label, periods_for
+from offerlake.plans.reference import FEED_CTES
 from offerlake.sources.feeds import MONEY, MONEY_SUM, Feeds, conform_pays, conform_views, keyed, read_table
 
 
@@ -388,3 +389,227 @@ def date_parse_audit(spark: SparkSession, base: str) -> DataFrame:
         part = df.select(F.lit(table).alias("table_name"), date_form(cols[table]).alias("form"))
         out = part if out is None else out.unionByName(part)
     return out.groupBy("table_name", "form").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference statements (DuckDB) for the tests; see offerlake.plans.reference.
+_CLICKED = "CAST(EXISTS (SELECT 1 FROM ta WHERE ta.user_id = pr.user_id AND ta.vp = pr.vp AND ta.d = pr.d) AS INTEGER)"
+
+PRINT_CLICKED_SQL = FEED_CTES + f"""
+SELECT user_id, d AS day, vp AS value_prop, position, {_CLICKED} AS clicked FROM pr
+"""
+
+OFFER_DAILY_CTR_SQL = FEED_CTES + f"""
+, f AS (SELECT d, vp, {_CLICKED} AS c FROM pr WHERE d IS NOT NULL AND vp IS NOT NULL)
+SELECT d AS day, vp AS value_prop, count(*) AS prints, CAST(sum(c) AS BIGINT) AS clicked, sum(c) / count(*) AS ctr
+FROM f GROUP BY d, vp
+"""
+
+POSITION_CLICK_RATE_SQL = FEED_CTES + f"""
+, f AS (SELECT position, {_CLICKED} AS c FROM pr)
+SELECT position, count(*) AS prints, CAST(sum(c) AS BIGINT) AS clicked, sum(c) / count(*) AS ctr FROM f GROUP BY position
+"""
+
+OFFER_WEEKLY_FUNNEL_SQL = FEED_CTES + """
+, k AS (
+  SELECT CAST(date_trunc('week', d) AS DATE) AS w, vp FROM pr WHERE d IS NOT NULL AND vp IS NOT NULL
+  UNION SELECT CAST(date_trunc('week', d) AS DATE), vp FROM ta WHERE d IS NOT NULL AND vp IS NOT NULL
+  UNION SELECT CAST(date_trunc('week', d) AS DATE), vp FROM pa WHERE d IS NOT NULL AND vp IS NOT NULL
+)
+SELECT k.w AS week_start, k.vp AS value_prop,
+  (SELECT count(*) FROM pr WHERE pr.vp = k.vp AND CAST(date_trunc('week', pr.d) AS DATE) = k.w) AS views,
+  (SELECT count(*) FROM ta WHERE ta.vp = k.vp AND CAST(date_trunc('week', ta.d) AS DATE) = k.w) AS clicks,
+  (SELECT count(*) FROM pa WHERE pa.vp = k.vp AND CAST(date_trunc('week', pa.d) AS DATE) = k.w) AS pays,
+  (SELECT CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) FROM pa WHERE pa.vp = k.vp AND CAST(date_trunc('week', pa.d) AS DATE) = k.w) AS amount,
+  (SELECT count(DISTINCT user_id) FROM pr WHERE pr.vp = k.vp AND CAST(date_trunc('week', pr.d) AS DATE) = k.w) AS viewers
+FROM k
+"""
+
+USER_ENGAGEMENT_PROFILE_SQL = FEED_CTES + """
+, u AS (SELECT user_id FROM pr UNION SELECT user_id FROM ta UNION SELECT user_id FROM pa)
+SELECT u.user_id,
+  (SELECT count(*) FROM pr WHERE pr.user_id = u.user_id) AS views,
+  (SELECT count(*) FROM ta WHERE ta.user_id = u.user_id) AS clicks,
+  (SELECT count(*) FROM pa WHERE pa.user_id = u.user_id) AS pays,
+  (SELECT CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) FROM pa WHERE pa.user_id = u.user_id) AS amount,
+  (SELECT count(DISTINCT vp) FROM pr WHERE pr.user_id = u.user_id) AS offers_seen,
+  (SELECT min(d) FROM (SELECT d FROM pr WHERE pr.user_id = u.user_id UNION ALL SELECT d FROM ta WHERE ta.user_id = u.user_id
+                       UNION ALL SELECT d FROM pa WHERE pa.user_id = u.user_id)) AS first_day,
+  (SELECT max(d) FROM (SELECT d FROM pr WHERE pr.user_id = u.user_id UNION ALL SELECT d FROM ta WHERE ta.user_id = u.user_id
+                       UNION ALL SELECT d FROM pa WHERE pa.user_id = u.user_id)) AS last_day
+FROM u WHERE u.user_id IS NOT NULL
+"""
+
+TOP_USERS_BY_SPEND_SQL = FEED_CTES + """
+, s AS (
+  SELECT pa.user_id, CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) AS amount, count(*) AS pays
+  FROM pa, cal WHERE pa.user_id IS NOT NULL AND pa.d BETWEEN cal.a - 21 AND cal.a - 1 GROUP BY pa.user_id
+)
+SELECT CAST(row_number() OVER (ORDER BY amount DESC, user_id) AS INTEGER) AS rank, user_id, amount, pays
+FROM s ORDER BY amount DESC, user_id LIMIT 100
+"""
+
+NEW_USERS_LAST_WEEK_SQL = FEED_CTES + """
+SELECT pr.user_id, min(pr.d) AS first_day, count(*) FILTER (WHERE pr.d BETWEEN cal.a AND cal.a + 6) AS prints_last_week
+FROM pr, cal WHERE pr.user_id IS NOT NULL AND pr.d IS NOT NULL
+GROUP BY pr.user_id, cal.a HAVING min(pr.d) >= cal.a
+"""
+
+USER_VALUE_COUNTS_SQL = """
+SELECT user_id, count(*) AS n FROM prints GROUP BY user_id ORDER BY n DESC, user_id NULLS LAST
+"""
+
+USER_OFFER_LATEST_STATE_SQL = FEED_CTES + """
+, k AS (
+  SELECT user_id, vp FROM pr WHERE user_id IS NOT NULL AND vp IS NOT NULL AND d IS NOT NULL
+  UNION SELECT user_id, vp FROM ta WHERE user_id IS NOT NULL AND vp IS NOT NULL AND d IS NOT NULL
+  UNION SELECT user_id, vp FROM pa WHERE user_id IS NOT NULL AND vp IS NOT NULL AND d IS NOT NULL
+)
+SELECT k.user_id, k.vp AS value_prop,
+  (SELECT max(d) FROM pr WHERE pr.user_id = k.user_id AND pr.vp = k.vp) AS last_print,
+  (SELECT max(d) FROM ta WHERE ta.user_id = k.user_id AND ta.vp = k.vp) AS last_tap,
+  (SELECT max(d) FROM pa WHERE pa.user_id = k.user_id AND pa.vp = k.vp) AS last_pay
+FROM k
+"""
+
+SPEND_BY_OFFER_PERIOD_SQL = FEED_CTES + """
+SELECT pa.vp AS value_prop, CASE WHEN pa.d >= cal.a THEN 'last' ELSE 'last-3' END AS period, count(*) AS pays,
+  CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) AS amount, count(DISTINCT pa.user_id) AS payers
+FROM pa, cal WHERE pa.d BETWEEN cal.a - 21 AND cal.a + 6 GROUP BY ALL
+"""
+
+OFFER_CONVERSION_RATE_SQL = FEED_CTES + """
+, c AS (SELECT DISTINCT ta.vp, ta.user_id FROM ta, cal WHERE ta.d BETWEEN cal.a - 21 AND cal.a - 1 AND ta.user_id IS NOT NULL AND ta.vp IS NOT NULL),
+y AS (SELECT DISTINCT pa.vp, pa.user_id FROM pa, cal WHERE pa.d BETWEEN cal.a - 21 AND cal.a - 1 AND pa.user_id IS NOT NULL AND pa.vp IS NOT NULL),
+o AS (SELECT vp FROM c UNION SELECT vp FROM y)
+SELECT o.vp AS value_prop,
+  (SELECT count(*) FROM c WHERE c.vp = o.vp) AS clickers,
+  (SELECT count(*) FROM y WHERE y.vp = o.vp) AS payers,
+  (SELECT count(*) FROM c JOIN y USING (vp, user_id) WHERE c.vp = o.vp) AS both,
+  CASE WHEN (SELECT count(*) FROM c WHERE c.vp = o.vp) > 0
+       THEN (SELECT count(*) FROM c JOIN y USING (vp, user_id) WHERE c.vp = o.vp) / (SELECT count(*) FROM c WHERE c.vp = o.vp) END AS conversion
+FROM o
+"""
+
+PAYMENT_AMOUNT_STATS_SQL = """
+SELECT value_prop, count(*) AS n, count(*) - count(total) AS null_totals, min(total) AS min_total,
+  quantile_disc(total, 0.5) AS median_total, max(total) AS max_total,
+  CAST(sum(total) AS DECIMAL(28,2)) AS sum_total, CAST(sum(total) AS DOUBLE) / count(total) AS mean_total
+FROM pays GROUP BY value_prop
+"""
+
+PAYMENTS_WITHOUT_PRINT_DAY_SQL = FEED_CTES + """
+, f AS (SELECT pa.*, NOT EXISTS (SELECT 1 FROM pr WHERE pr.user_id = pa.user_id AND pr.d = pa.d) AS um FROM pa)
+SELECT vp AS value_prop, count(*) AS pays, count(*) FILTER (WHERE um) AS unmatched,
+  CAST(coalesce(sum(total) FILTER (WHERE um), 0) AS DECIMAL(28,2)) AS unmatched_amount
+FROM f GROUP BY vp
+"""
+
+ORPHAN_TAPS_SQL = FEED_CTES + """
+, f AS (SELECT ta.d, NOT EXISTS (SELECT 1 FROM pr WHERE pr.user_id = ta.user_id AND pr.d = ta.d AND pr.vp = ta.vp) AS o FROM ta)
+SELECT d AS day, count(*) AS taps, count(*) FILTER (WHERE o) AS orphans FROM f GROUP BY d
+"""
+
+CLICKS_DEFINITION_GAP_SQL = FEED_CTES + f"""
+, ht AS (SELECT ta.* FROM ta, cal WHERE ta.d BETWEEN cal.a - 21 AND cal.a - 1 AND ta.user_id IS NOT NULL AND ta.vp IS NOT NULL),
+hp AS (SELECT pr.* FROM pr, cal WHERE pr.d BETWEEN cal.a - 21 AND cal.a - 1 AND pr.user_id IS NOT NULL AND pr.vp IS NOT NULL),
+k AS (SELECT user_id, vp FROM ht UNION SELECT user_id, vp FROM hp),
+g AS (
+  SELECT k.user_id, k.vp,
+    (SELECT count(*) FROM ht WHERE ht.user_id = k.user_id AND ht.vp = k.vp) AS tap_rows,
+    (SELECT count(*) FROM hp pr WHERE pr.user_id = k.user_id AND pr.vp = k.vp
+       AND EXISTS (SELECT 1 FROM ht WHERE ht.user_id = pr.user_id AND ht.vp = pr.vp AND ht.d = pr.d)) AS clicked_prints
+  FROM k
+)
+SELECT user_id, vp AS value_prop, tap_rows, clicked_prints FROM g WHERE tap_rows <> clicked_prints
+"""
+
+DUPLICATE_PRINTS_AUDIT_SQL = """
+SELECT day, user_id, event_data.position AS position, event_data.value_prop AS value_prop, count(*) AS copies
+FROM prints GROUP BY ALL HAVING count(*) >= 2
+"""
+
+FEED_QUALITY_REPORT_SQL = """
+SELECT 'prints' AS table_name, f.field, (SELECT count(*) FROM prints) AS rows, f.nulls FROM (
+  SELECT 'day' AS field, count(*) FILTER (WHERE day IS NULL) AS nulls FROM prints
+  UNION ALL SELECT 'event_data', count(*) FILTER (WHERE event_data IS NULL) FROM prints
+  UNION ALL SELECT 'event_data.position', count(*) FILTER (WHERE event_data.position IS NULL) FROM prints
+  UNION ALL SELECT 'event_data.value_prop', count(*) FILTER (WHERE event_data.value_prop IS NULL) FROM prints
+  UNION ALL SELECT 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM prints) f
+UNION ALL
+SELECT 'taps', f.field, (SELECT count(*) FROM taps), f.nulls FROM (
+  SELECT 'day' AS field, count(*) FILTER (WHERE day IS NULL) AS nulls FROM taps
+  UNION ALL SELECT 'event_data', count(*) FILTER (WHERE event_data IS NULL) FROM taps
+  UNION ALL SELECT 'event_data.position', count(*) FILTER (WHERE event_data.position IS NULL) FROM taps
+  UNION ALL SELECT 'event_data.value_prop', count(*) FILTER (WHERE event_data.value_prop IS NULL) FROM taps
+  UNION ALL SELECT 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM taps) f
+UNION ALL
+SELECT 'pays', f.field, (SELECT count(*) FROM pays), f.nulls FROM (
+  SELECT 'pay_date' AS field, count(*) FILTER (WHERE pay_date IS NULL) AS nulls FROM pays
+  UNION ALL SELECT 'total', count(*) FILTER (WHERE total IS NULL) FROM pays
+  UNION ALL SELECT 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM pays
+  UNION ALL SELECT 'value_prop', count(*) FILTER (WHERE value_prop IS NULL) FROM pays) f
+"""
+
+LATE_ROWS_REPORT_SQL = FEED_CTES + """
+, s AS (
+  SELECT 'prints' AS table_name, d FROM pr UNION ALL SELECT 'taps', d FROM ta UNION ALL SELECT 'pays', d FROM pa
+)
+SELECT table_name, CAST(date_trunc('week', d) AS DATE) AS week_start, count(*) AS rows
+FROM s, cal WHERE s.d < cal.a - 21 GROUP BY ALL
+"""
+
+HOT_KEY_SKEW_REPORT_SQL = """
+WITH c AS (
+  SELECT 'prints' AS t, user_id, count(*) AS n FROM prints WHERE user_id IS NOT NULL GROUP BY user_id
+  UNION ALL SELECT 'taps', user_id, count(*) FROM taps WHERE user_id IS NOT NULL GROUP BY user_id
+  UNION ALL SELECT 'pays', user_id, count(*) FROM pays WHERE user_id IS NOT NULL GROUP BY user_id
+), tot AS (
+  SELECT 'prints' AS t, count(*) AS n FROM prints UNION ALL SELECT 'taps', count(*) FROM taps
+  UNION ALL SELECT 'pays', count(*) FROM pays
+), r AS (
+  SELECT c.t, CAST(row_number() OVER (PARTITION BY c.t ORDER BY c.n DESC, c.user_id) AS INTEGER) AS rank, c.user_id, c.n,
+    c.n / tot.n AS share
+  FROM c JOIN tot USING (t)
+)
+SELECT t AS table_name, rank, user_id, n AS rows, share FROM r WHERE rank <= 5
+"""
+
+PRINTS_LAST_N_DAYS_SQL = FEED_CTES + """
+SELECT user_id, d AS day, vp AS value_prop, position FROM pr
+WHERE d > (SELECT max(d) FROM pr) - 7 AND d <= (SELECT max(d) FROM pr)
+"""
+
+WEEK_LABEL_AUDIT_SQL = FEED_CTES + """
+SELECT pr.d AS day, CAST(weekofyear(pr.d) AS INTEGER) AS iso_week, CAST(isoyear(pr.d) AS INTEGER) AS iso_year,
+  CASE WHEN weekofyear(pr.d) = 49 THEN 'last' WHEN weekofyear(pr.d) > 45 THEN 'last-3' END AS compat_label,
+  CASE WHEN pr.d BETWEEN cal.a AND cal.a + 6 THEN 'last' WHEN pr.d BETWEEN cal.a - 21 AND cal.a - 1 THEN 'last-3' END AS spec_label,
+  count(*) AS prints
+FROM pr, cal WHERE pr.d IS NOT NULL GROUP BY ALL
+"""
+
+DATE_PARSE_AUDIT_SQL = """
+WITH t AS (
+  SELECT 'prints' AS table_name, day AS x FROM prints UNION ALL SELECT 'taps', day FROM taps
+  UNION ALL SELECT 'pays', pay_date FROM pays
+)
+SELECT table_name,
+  CASE WHEN x IS NULL THEN 'null'
+       WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(x, '%Y-%m-%d') IS NOT NULL THEN 'date'
+       WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            AND try_strptime(x, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'date_time'
+       ELSE 'other' END AS form,
+  count(*) AS rows
+FROM t GROUP BY ALL
+"""
+
+OFFER_NAME_VARIANTS_SQL = """
+WITH t AS (
+  SELECT 'prints' AS table_name, event_data.value_prop AS v FROM prints
+  UNION ALL SELECT 'taps', event_data.value_prop FROM taps
+  UNION ALL SELECT 'pays', value_prop FROM pays
+), c AS (
+  SELECT table_name, v, lower(regexp_replace(v, '^\\s+|\\s+$', '', 'g')) AS canonical, count(*) AS rows
+  FROM t WHERE v IS NOT NULL GROUP BY table_name, v
+), k AS (SELECT canonical FROM c GROUP BY canonical HAVING count(DISTINCT v) >= 2)
+SELECT table_name, v AS variant, canonical, rows FROM c WHERE canonical IN (SELECT canonical FROM k)
+"""

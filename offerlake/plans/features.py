@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from offerlake.operators.activity import DAY_KEYS, daily_activity, trailing_activity
 from offerlake.plans.periods import HISTORY_DAYS, between, periods_for
+from offerlake.plans.reference import FEED_CTES, features_sql
 from offerlake.session import scratch_dir
 from offerlake.sources.feeds import MONEY_WIDE, Feeds, conform_pays, conform_views, keyed
 from offerlake.sources.sinks import write_table
@@ -114,3 +115,39 @@ def trailing_activity_table(spark: SparkSession, base: str) -> DataFrame:
 
 def keyed_prints(feeds: Feeds) -> DataFrame:
     return keyed(conform_views(feeds.prints))
+
+
+# Reference statements (DuckDB) for the tests; see offerlake.plans.reference.
+
+PRINT_FEATURES_SQL = features_sql("pr.d BETWEEN cal.a AND cal.a + 6")
+PRINT_FEATURES_BACKFILL_SQL = features_sql("pr.d IS NOT NULL")
+PRINT_FEATURES_AS_OF_SQL = features_sql("pr.d BETWEEN DATE '2020-11-23' AND DATE '2020-11-29'")
+
+DAILY_ACTIVITY_SQL = FEED_CTES + """
+, k AS (
+  SELECT user_id, vp, d FROM pr WHERE user_id IS NOT NULL AND vp IS NOT NULL AND d IS NOT NULL
+  UNION SELECT user_id, vp, d FROM ta WHERE user_id IS NOT NULL AND vp IS NOT NULL AND d IS NOT NULL
+  UNION SELECT user_id, vp, d FROM pa WHERE user_id IS NOT NULL AND vp IS NOT NULL AND d IS NOT NULL
+)
+SELECT k.user_id, k.vp AS value_prop, k.d AS day,
+  (SELECT count(*) FROM pr WHERE pr.user_id = k.user_id AND pr.vp = k.vp AND pr.d = k.d) AS views,
+  (SELECT count(*) FROM ta WHERE ta.user_id = k.user_id AND ta.vp = k.vp AND ta.d = k.d) AS clicks,
+  (SELECT count(*) FROM pa WHERE pa.user_id = k.user_id AND pa.vp = k.vp AND pa.d = k.d) AS pays,
+  (SELECT CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) FROM pa WHERE pa.user_id = k.user_id AND pa.vp = k.vp AND pa.d = k.d) AS amount
+FROM k
+"""
+
+TRAILING_ACTIVITY_SQL = FEED_CTES + """
+, k AS (
+  SELECT user_id, vp, d FROM pr WHERE user_id IS NOT NULL AND vp IS NOT NULL AND d IS NOT NULL
+  UNION SELECT user_id, vp, d FROM ta WHERE user_id IS NOT NULL AND vp IS NOT NULL AND d IS NOT NULL
+  UNION SELECT user_id, vp, d FROM pa WHERE user_id IS NOT NULL AND vp IS NOT NULL AND d IS NOT NULL
+)
+SELECT k.user_id, k.vp AS value_prop, k.d AS day,
+  (SELECT count(*) FROM pr h WHERE h.user_id = k.user_id AND h.vp = k.vp AND h.d BETWEEN k.d - 21 AND k.d - 1) AS views_3w,
+  (SELECT count(*) FROM ta h WHERE h.user_id = k.user_id AND h.vp = k.vp AND h.d BETWEEN k.d - 21 AND k.d - 1) AS clicks_3w,
+  (SELECT count(*) FROM pa h WHERE h.user_id = k.user_id AND h.vp = k.vp AND h.d BETWEEN k.d - 21 AND k.d - 1) AS pays_3w,
+  (SELECT CAST(coalesce(sum(total), 0) AS DECIMAL(38,2)) FROM pa h
+    WHERE h.user_id = k.user_id AND h.vp = k.vp AND h.d BETWEEN k.d - 21 AND k.d - 1) AS amount_3w
+FROM k
+"""
