@@ -44,7 +44,12 @@ class PartitionedUpsert:
             return delta
         current = current.select(*cols)
         if self.mode == "replace":
-            return current.join(delta.select(*self.keys), self.keys, "left_anti").unionByName(delta)
+            c, d = current.alias("c"), delta.select(*self.keys).alias("d")
+            same = None
+            for k in self.keys:
+                term = F.col(f"c.{k}").eqNullSafe(F.col(f"d.{k}"))
+                same = term if same is None else same & term
+            return c.join(d, same, "left_anti").select(*cols).unionByName(delta)
         both = current.unionByName(delta)
         group = [*self.keys] + ([self.part] if self.part not in self.keys else [])
         return both.groupBy(*group).agg(*[F.sum(m).alias(m) for m in self.measures])
