@@ -52,7 +52,8 @@ class PartitionedUpsert:
             return c.join(d, same, "left_anti").select(*cols).unionByName(delta)
         both = current.unionByName(delta)
         group = [*self.keys] + ([self.part] if self.part not in self.keys else [])
-        return both.groupBy(*group).agg(*[F.sum(m).alias(m) for m in self.measures])
+        types = {f.name: f.dataType for f in delta.schema.fields}
+        return both.groupBy(*group).agg(*[F.sum(m).cast(types[m]).alias(m) for m in self.measures])
 
     def stage(self, delta: DataFrame, units: list) -> None:
         """Steps 1 and 2: write the touched partitions' new content and the manifest."""
