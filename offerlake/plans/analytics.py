@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from offerlake.functions.dates import iso_week, iso_year, week_start
 from offerlake.functions.offers import canonical_offer
 from offerlake.operators.clicks import flag_clicked
+from offerlake.plans.features import build_print_features
 from offerlake.plans.periods import between, newest_day, period_label, periods_for
-from offerlake.plans.reference import FEED_CTES
+from offerlake.plans.reference import FEED_CTES, features_sql
 from offerlake.sources.feeds import MONEY, MONEY_SUM, Feeds, conform_pays, conform_views, keyed, read_table
 
 
@@ -613,3 +614,57 @@ WITH t AS (
 ), k AS (SELECT canonical FROM c GROUP BY canonical HAVING count(DISTINCT v) >= 2)
 SELECT table_name, v AS variant, canonical, rows FROM c WHERE canonical IN (SELECT canonical FROM k)
 """
+
+
+# ------------------------------------------------------------- engagement studies
+
+ENGAGEMENT_BUCKETS = "CASE WHEN {c} = 0 THEN '0' WHEN {c} = 1 THEN '1' WHEN {c} <= 3 THEN '2-3' ELSE '4+' END"
+
+
+def _bucket(c: str) -> F.Column:
+    col = F.col(c)
+    return F.when(col == 0, F.lit("0")).when(col == 1, F.lit("1")).when(col <= 3, F.lit("2-3")).otherwise(F.lit("4+"))
+
+
+def ctr_by_prior_engagement(spark: SparkSession, base: str) -> DataFrame:
+    """Click-through of last-week prints by the user's earlier engagement
+    with the offer: taps (clicks_3w) and payments (pays_3w) of the 21 days
+    before each print, bucketed as 0, 1, 2-3 and 4+.  It shows how much the
+    trailing measures of the feature table say about the next click."""
+    feeds = Feeds.read(spark, base)
+    p = periods_for(feeds.prints)
+    feats = build_print_features(feeds, p.last_start, p.last_end)
+    grouped = feats.groupBy(_bucket("clicks_3w").alias("prior_clicks"), _bucket("pays_3w").alias("prior_pays")).agg(
+        F.count(F.lit(1)).alias("prints"), F.sum("clicked").cast("long").alias("clicked"))
+    return grouped.withColumn("ctr", F.col("clicked") / F.col("prints"))
+
+
+def weekly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Users grouped by the ISO week of their first print, and for each later
+    week how many of them saw a print again.  Distinct users are counted in
+    two levels: (user, week) pairs first, then per cohort and week."""
+    prints = conform_views(Feeds.read(spark, base).prints).where(F.col("user_id").isNotNull() & F.col("day").isNotNull())
+    active = prints.select("user_id", week_start("day").alias("week_start")).distinct()
+    first = active.groupBy("user_id").agg(F.min("week_start").alias("cohort_week"))
+    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = active.join(first, "user_id").groupBy("cohort_week", "week_start").agg(F.count(F.lit(1)).alias("users"))
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week", "week_start", (F.datediff("week_start", "cohort_week") / 7).cast("int").alias("weeks_since"),
+        "users", "cohort_size", (F.col("users") / F.col("cohort_size")).alias("retention"))
+
+
+CTR_BY_PRIOR_ENGAGEMENT_SQL = f"""
+WITH f AS ({features_sql("pr.d BETWEEN cal.a AND cal.a + 6")})
+SELECT {ENGAGEMENT_BUCKETS.format(c="clicks_3w")} AS prior_clicks, {ENGAGEMENT_BUCKETS.format(c="pays_3w")} AS prior_pays,
+  count(*) AS prints, CAST(sum(clicked) AS BIGINT) AS clicked, sum(clicked) / count(*) AS ctr
+FROM f GROUP BY ALL
+"""
+
+WEEKLY_COHORT_RETENTION_SQL = FEED_CTES + """
+, a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', d) AS DATE) AS w FROM pr WHERE user_id IS NOT NULL AND d IS NOT NULL),
+c AS (SELECT user_id, min(w) AS cohort_week FROM a GROUP BY user_id),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, a.w AS week_start, CAST((a.w - c.cohort_week) / 7 AS INTEGER) AS weeks_since, count(*) AS users,
+  s.cohort_size, count(*) / s.cohort_size AS retention
+FROM a JOIN c USING (user_id) JOIN s USING (cohort_week) GROUP BY c.cohort_week, a.w, s.cohort_size
+"""
