@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.session import scratch_dir
+
 SUMMARY_SCHEMA = "key long, est long, seen long"
 
 
@@ -51,12 +53,14 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, slack: float
     capacity = capacity or int(2 / slack)
     summaries = df.select(column).mapInPandas(_misra_gries(column, capacity), SUMMARY_SCHEMA)
     merged = summaries.groupBy("key").agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))
-    total = merged.agg(F.sum("seen").alias("n"))
-    cutoff = F.col("n") * F.lit(share - slack / 2)
+    # Per-partition summaries are written once, so the row total and the
+    # candidates come from the same single pass over the input.
+    stored = scratch_dir(df.sparkSession, "heavy_hitters")
+    merged.write.parquet(stored)
+    merged = df.sparkSession.read.parquet(stored)
+    n = merged.agg(F.sum("seen")).first()[0] or 0
     return (
-        merged.where(F.col("key").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("est") >= cutoff)
+        merged.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(n * (share - slack / 2))))
         .select(F.col("key").alias(column), "est")
     )
 

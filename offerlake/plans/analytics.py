@@ -313,16 +313,16 @@ def hot_key_skew_report(spark: SparkSession, base: str, k: int = 5) -> DataFrame
     """The ``k`` busiest users of each feed and their share of its rows."""
     out = None
     for table, df in Feeds.read(spark, base).tables().items():
-        total = df.agg(F.count(F.lit(1)).alias("_total"))
+        total = df.count()
         top = (
             df.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
             .orderBy(F.desc("rows"), F.asc("user_id")).limit(k)
         )
-        # The rank window and the one-row total join act on the k rows the limit kept.
+        # The rank window acts on the k rows the limit kept.
         w = Window.orderBy(F.desc("rows"), F.asc("user_id"))
-        part = top.crossJoin(F.broadcast(total)).select(
+        part = top.select(
             F.lit(table).alias("table_name"), F.row_number().over(w).cast("int").alias("rank"), "user_id", "rows",
-            (F.col("rows") / F.col("_total")).alias("share"))
+            (F.col("rows") / F.lit(total)).alias("share"))
         out = part if out is None else out.unionByName(part)
     return out
 
