@@ -13,7 +13,14 @@ from offerlake.sources.sinks import write_table
 
 
 def read_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "landing_lines")
+    """The landing lines table, spread over the cluster's cores when it
+    arrives in fewer splits than that (a small table in one file); a large
+    table already has enough splits and is read as it is."""
+    lines = read_table(spark, base, "landing_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores, "batch_id", "source_file", "line_no")
+    return lines
 
 
 def landing_discovery(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.checks import blank, csv_field_count, csv_reason, json_reason
+from offerlake.functions.checks import blank, csv_field_count, csv_reason, json_reason_from_types, json_types
 from offerlake.functions.dates import day_of
 
 JSON_FEEDS = ("prints.json", "taps.json")
@@ -48,22 +48,27 @@ def drops(discovered: DataFrame) -> DataFrame:
 def json_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines of JSON feed files, parsed, with ``reason`` (NULL when good)."""
     rows = lines.where(file_kind(F.col("source_file")) == "json").where(~blank(F.col("line")))
-    v = F.try_parse_json(F.col("line"))
-    parsed = rows.withColumn("_v", v).withColumn("reason", json_reason(F.col("_v")))
+    parsed = rows.withColumn("_v", F.try_parse_json(F.col("line")))
+    typed = parsed.select("*", *json_types(F.col("_v")), F.try_variant_get("_v", "$.day", "string").alias("_day"))
+    checked = typed.withColumn("reason", json_reason_from_types(F.col("_day")))
     good = F.col("reason").isNull()
-    return parsed.select(
-        "batch_id", "landed_at", "source_file", "line_no", "line", "reason",
-        F.when(good, F.try_variant_get("_v", "$.day", "string")).alias("day"),
+    return _settled(checked, [
+        F.col("reason"),
+        F.when(good, F.col("_day")).alias("day"),
         F.when(good, F.try_variant_get("_v", "$.event_data.position", "bigint")).alias("position"),
         F.when(good, F.try_variant_get("_v", "$.event_data.value_prop", "string")).alias("value_prop"),
         F.when(good, F.try_variant_get("_v", "$.user_id", "bigint")).alias("user_id"),
-        F.when(good, present_object("_v")).alias("_has_event"),
-    )
+        F.when(good, F.col("_t_event").startswith("OBJECT")).alias("_has_event"),
+    ])
 
 
-def present_object(v: str) -> F.Column:
-    t = F.schema_of_variant(F.variant_get(F.col(v), "$.event_data", "variant"))
-    return t.startswith("OBJECT")
+def _settled(df: DataFrame, results: list[F.Column]) -> DataFrame:
+    """Line identity plus check results, emitted through a one-element
+    ``inline``.  A later filter on a result (``reason IS NOT NULL``) then
+    runs on the computed value: Spark cannot push it below the generator,
+    which would otherwise rewrite it into a second copy of the parsing."""
+    keep = ["batch_id", "landed_at", "source_file", "line_no", "line"]
+    return df.select(*keep, F.inline(F.array(F.struct(*results))))
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:
@@ -89,13 +94,13 @@ def csv_lines(lines: DataFrame) -> DataFrame:
     body = body.withColumn("reason", csv_reason(F.col("_n"), F.col("_pay_date"), F.col("_total"), F.col("_user_id")))
     good = F.col("reason").isNull()
     total = F.trim(F.col("_total"))
-    return body.select(
-        "batch_id", "landed_at", "source_file", "line_no", "line", "reason",
+    return _settled(body, [
+        F.col("reason"),
         F.when(good, F.col("_pay_date")).alias("pay_date"),
         F.when(good & ~total.isin("", "NA"), total.try_cast("decimal(18,2)")).alias("total"),
         F.when(good, F.col("_user_id").try_cast("long")).alias("user_id"),
         F.when(good, F.col("_value_prop")).alias("value_prop"),
-    )
+    ])
 
 
 def validation_failures(lines: DataFrame) -> DataFrame:
