@@ -65,15 +65,27 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, slack: float
     )
 
 
+def row_uniform(identity: list[Column], seed: int) -> Column:
+    """A uniform [0, 1) draw per row from a hash of its identity and the seed.
+
+    Unlike ``rand``, it does not depend on partitioning or row order, so
+    retried tasks and reruns draw the same value for the same row.
+    """
+    return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 53)).cast("double") / float(1 << 53)
+
+
 def stratified_sample(df: DataFrame, stratum: Column, fraction: float, seed: int, overrides: dict[str, float] | None = None) -> DataFrame:
     """Keep each row independently with its stratum's probability.
 
-    ``overrides`` maps stratum values to their own fraction; every other
-    stratum, NULL included, uses ``fraction``.  The same seed over the same
-    input files gives the same rows.
+    ``df`` must come straight from a file scan: a row is identified by its
+    file and its index in the file, so identical rows are still drawn
+    independently.  ``overrides`` maps stratum values to their own
+    fraction; every other stratum, NULL included, uses ``fraction``.  The
+    same seed over the same files gives the same rows.
     """
     p = F.lit(fraction)
     if overrides:
         lookup = F.create_map(*[x for k, v in overrides.items() for x in (F.lit(k), F.lit(v))])
         p = F.coalesce(lookup[stratum], F.lit(fraction))
-    return df.where(F.rand(seed) < p)
+    draw = row_uniform([F.col("_metadata.file_path"), F.col("_metadata.row_index")], seed)
+    return df.where(draw < p)

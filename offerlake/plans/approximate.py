@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.sketches import heavy_hitters, stratified_sample
-from offerlake.sources.feeds import Feeds, conform_pays, conform_views
+from offerlake.sources.feeds import Feeds, conform_pays, conform_views, read_table
 
 QUANTILE_ACCURACY = 10000
 
@@ -35,5 +35,5 @@ def approx_heavy_users(spark: SparkSession, base: str, share: float = 0.01) -> D
 
 def print_sample_by_offer(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A ``fraction`` Bernoulli sample of prints within every offer."""
-    prints = Feeds.read(spark, base).prints
+    prints = read_table(spark, base, "prints")
     return stratified_sample(prints, F.col("event_data.value_prop"), fraction, seed).select("day", "event_data", "user_id")

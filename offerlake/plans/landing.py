@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlake.session import scratch_dir
 from offerlake.sources import landing
-from offerlake.sources.feeds import read_table
+from offerlake.sources.feeds import read_table, spread
 from offerlake.sources.sinks import write_table
 
 
@@ -16,11 +16,7 @@ def read_lines(spark: SparkSession, base: str) -> DataFrame:
     """The landing lines table, spread over the cluster's cores when it
     arrives in fewer splits than that (a small table in one file); a large
     table already has enough splits and is read as it is."""
-    lines = read_table(spark, base, "landing_lines")
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores, "batch_id", "source_file", "line_no")
-    return lines
+    return spread(read_table(spark, base, "landing_lines"), "batch_id", "source_file", "line_no")
 
 
 def landing_discovery(spark: SparkSession, base: str) -> DataFrame:

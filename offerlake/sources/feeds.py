@@ -33,6 +33,18 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(path)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread a table that arrives in fewer splits than the cluster has
+    cores (a small table stored as one file), so per-row parsing runs in
+    parallel.  A large table already has enough splits and is left as it
+    is.  Filters and column pruning still reach the scan below the spread."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *(keys or df.columns))
+    return df
+
+
 @dataclass(frozen=True)
 class Feeds:
     prints: DataFrame
@@ -42,9 +54,9 @@ class Feeds:
     @classmethod
     def read(cls, spark: SparkSession, base: str, fmt: str = "parquet") -> "Feeds":
         return cls(
-            read_table(spark, base, "prints", fmt),
-            read_table(spark, base, "taps", fmt),
-            read_table(spark, base, "pays", fmt),
+            spread(read_table(spark, base, "prints", fmt), "user_id", "day"),
+            spread(read_table(spark, base, "taps", fmt), "user_id", "day"),
+            spread(read_table(spark, base, "pays", fmt), "user_id", "pay_date"),
         )
 
     def tables(self) -> dict[str, DataFrame]:
