@@ -180,13 +180,39 @@ def offer_conversion_rate(spark: SparkSession, base: str) -> DataFrame:
     return agg.withColumn("conversion", F.when(F.col("clickers") > 0, F.col("both") / F.col("clickers")))
 
 
-def payment_amount_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Exact per-offer payment statistics, NULL offer as its own row.
+MEDIAN_ACCURACY = 10000
+
 
-    The median is the smallest total t with at least half the totals at most
-    t.  It is found from the distinct totals of each offer with their counts
-    and a running sum, so no group's raw rows are ever gathered in one place.
+def lower_median(values: DataFrame, group: str, value: str, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Exact lower median per group: the smallest v with at least half of
+    the group's non-null values at most v.
+
+    ``percentile_approx`` first brackets the median between two values whose
+    ranks are guaranteed within 1/accuracy of the target; one grouped pass
+    then counts the values below the bracket and keeps the distinct values
+    inside it, so the running sum that picks the median sees only those few
+    values per group, never a whole group.
     """
+    eps = 2.0 / accuracy
+    valued = values.where(F.col(value).isNotNull())
+    bounds = valued.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
+    ).select(F.col(group).alias("_g"), "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    joined = valued.join(bounds, valued[group].eqNullSafe(bounds["_g"]))
+    below = F.col(value) < F.col("_lo")
+    inside = F.when(~below & (F.col(value) <= F.col("_hi")), F.col(value))
+    cells = joined.groupBy("_g", "_n", below.alias("_below"), inside.alias("_v")).agg(F.count(F.lit(1)).alias("_k"))
+    under = cells.where(F.col("_below")).select(F.col("_g").alias("_ug"), F.col("_k").alias("_under"))
+    near = cells.where(~F.col("_below") & F.col("_v").isNotNull()).join(under, F.col("_g").eqNullSafe(F.col("_ug")), "left").select(
+        "_g", "_n", "_v", "_k", F.coalesce("_under", F.lit(0)).alias("_under"))
+    w = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = near.withColumn("_cum", F.col("_under") + F.sum("_k").over(w))
+    return ranked.where(F.col("_cum") * 2 >= F.col("_n")).groupBy(F.col("_g").alias(group)).agg(F.min("_v").alias("median"))
+
+
+def payment_amount_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Exact per-offer payment statistics, NULL offer as its own row."""
     pays = conform_pays(Feeds.read(spark, base).pays)
     stats = pays.groupBy("value_prop").agg(
         F.count(F.lit(1)).alias("n"),
@@ -196,18 +222,10 @@ def payment_amount_stats(spark: SparkSession, base: str) -> DataFrame:
         F.sum("total").cast(MONEY_SUM).alias("sum_total"),
         F.count("total").alias("_valued"),
     )
-    distinct_totals = pays.where(F.col("total").isNotNull()).groupBy("value_prop", "total").agg(F.count(F.lit(1)).alias("k"))
-    w = Window.partitionBy("value_prop").orderBy("total").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = distinct_totals.withColumn("cum", F.sum("k").over(w))
-    valued = stats.select("value_prop", "_valued")
-    median = (
-        running.join(valued, running["value_prop"].eqNullSafe(valued["value_prop"]))
-        .where(F.col("cum") * 2 >= F.col("_valued"))
-        .groupBy(running["value_prop"]).agg(F.min("total").alias("median_total"))
-    )
+    median = lower_median(pays, "value_prop", "total")
     joined = stats.join(median, stats["value_prop"].eqNullSafe(median["value_prop"]), "left")
     return joined.select(
-        stats["value_prop"], "n", "null_totals", "min_total", "median_total", "max_total", "sum_total",
+        stats["value_prop"], "n", "null_totals", "min_total", F.col("median").alias("median_total"), "max_total", "sum_total",
         (F.col("sum_total").cast("double") / F.col("_valued")).alias("mean_total"),
     )
 
