@@ -25,7 +25,7 @@ from offerlake.operators.activity import DAY_KEYS, daily_activity, trailing_acti
 from offerlake.plans.periods import HISTORY_DAYS, between, periods_for
 from offerlake.plans.reference import FEED_CTES, features_sql
 from offerlake.session import scratch_dir
-from offerlake.sources.feeds import MONEY_WIDE, Feeds, conform_pays, conform_views, keyed
+from offerlake.sources.feeds import MONEY_WIDE, Feeds, conform_pays, conform_views
 from offerlake.sources.sinks import write_table
 
 FEATURE_COLUMNS = ["user_id", "day", "value_prop", "position", "clicked", "views_3w", "clicks_3w", "pays_3w", "amount_3w"]
@@ -113,10 +113,6 @@ def trailing_activity_table(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def keyed_prints(feeds: Feeds) -> DataFrame:
-    return keyed(conform_views(feeds.prints))
-
-
 # Reference statements (DuckDB) for the tests; see offerlake.plans.reference.
 
 PRINT_FEATURES_SQL = features_sql("pr.d BETWEEN cal.a AND cal.a + 6")

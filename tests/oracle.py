@@ -12,10 +12,6 @@ import duckdb
 TABLES = ["prints", "taps", "pays", "landing_lines"]
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 def norm(v):
     if isinstance(v, float):
         return round(v, 9)
