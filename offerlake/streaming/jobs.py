@@ -175,33 +175,63 @@ def stream_print_clicked(spark: SparkSession, base: str, out: str | None = None)
     return _clicked_view(prints_table, taps_table)
 
 
+def _features_for(prints: DataFrame, daily: DataFrame, days: int) -> DataFrame:
+    """Feature rows (with their ``copies``) of print groups, from a daily table."""
+    trailing = trailing_activity(daily.select("user_id", "value_prop", "day", "views", "clicks", "pays", "amount"), days)
+    per_day = trailing.select("user_id", "value_prop", "day", (F.col("clicks") > 0).cast("int").alias("_c"),
+                              "views_3w", "clicks_3w", "pays_3w", "amount_3w")
+    joined = prints.join(per_day, ["user_id", "value_prop", "day"], "left")
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        "user_id", "day", "value_prop", "position", F.coalesce("_c", F.lit(0)).cast("int").alias("clicked"),
+        F.coalesce("views_3w", zero).alias("views_3w"), F.coalesce("clicks_3w", zero).alias("clicks_3w"),
+        F.coalesce("pays_3w", zero).alias("pays_3w"), F.coalesce("amount_3w", F.lit(0)).cast(MONEY_WIDE).alias("amount_3w"), "copies")
+
+
+def _feature_revisions(prints_table: PartitionedUpsert, daily_table: PartitionedUpsert, revisions: str, days: int) -> Callable:
+    """Daily handler: publish the changed daily keys, then append the feature
+    rows of every published print whose click flag or trailing window they
+    touch (the print's own day, or any of the ``days`` days after it)."""
+    upsert = upsert_handler(daily_table)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        upsert(batch, epoch)
+        printed = prints_table.read()
+        if printed is None:
+            return
+        reach = F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days))).alias("day")
+        touched = batch.select("user_id", "value_prop", reach).distinct()
+        affected = printed.join(touched, ["user_id", "value_prop", "day"], "left_semi")
+        pairs = affected.select("user_id", "value_prop").distinct()
+        history = daily_table.read().join(pairs, ["user_id", "value_prop"], "left_semi")
+        revised = _features_for(affected, history, days)
+        (revised.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(revisions))
+
+    return handle
+
+
 def stream_print_features(spark: SparkSession, base: str, out: str | None = None, days: int = 21) -> DataFrame:
     """Per-print features kept current as the three feeds stream in.
 
-    Daily activity per (user, offer, day) and print counts per (user, day,
-    offer, position) live in the state store and are published per
-    micro-batch; the features are the trailing window over the published
-    daily table joined to the published prints, so any late row revises
-    exactly the features whose window it falls in.
+    Print counts per (user, day, offer, position) and daily activity per
+    (user, offer, day) live in the state store and are published per
+    micro-batch.  Each daily batch appends the revised feature rows of the
+    prints it affects to a revisions table; the current features are the
+    trailing window over the published daily table joined to the published
+    prints.
     """
     _use_rocksdb(spark)
     out = out or scratch_dir(spark, "stream_print_features")
     streams = _feed_streams(spark, base)
     daily_table = PartitionedUpsert(spark, f"{out}/daily", ["user_id", "value_prop", "day"], "day", ["views", "clicks", "pays", "amount"], mode="replace")
     prints_table = PartitionedUpsert(spark, f"{out}/prints", ["user_id", "day", "value_prop", "position"], "day", ["copies"], mode="replace")
-    keyed = _events(streams).where(F.col("user_id").isNotNull() & F.col("value_prop").isNotNull() & F.col("day").isNotNull())
-    run_until_drained(keyed.groupBy("user_id", "value_prop", "day").agg(*_sums()), f"{out}/checkpoint_daily", upsert_handler(daily_table))
     dated = streams["prints"].where(day_of("day").isNotNull())
     run_until_drained(_print_groups(dated), f"{out}/checkpoint_prints", upsert_handler(prints_table))
-    trailing = trailing_activity(daily_table.read().select("user_id", "value_prop", "day", "views", "clicks", "pays", "amount"), days)
-    per_day = trailing.select("user_id", "value_prop", "day", (F.col("clicks") > 0).cast("int").alias("_c"),
-                              "views_3w", "clicks_3w", "pays_3w", "amount_3w")
-    joined = prints_table.read().join(per_day, ["user_id", "value_prop", "day"], "left")
-    zero = F.lit(0).cast("long")
-    features = joined.select(
-        "user_id", "day", "value_prop", "position", F.coalesce("_c", F.lit(0)).cast("int").alias("clicked"),
-        F.coalesce("views_3w", zero).alias("views_3w"), F.coalesce("clicks_3w", zero).alias("clicks_3w"),
-        F.coalesce("pays_3w", zero).alias("pays_3w"), F.coalesce("amount_3w", F.lit(0)).cast(MONEY_WIDE).alias("amount_3w"), "copies")
+    keyed = _events(streams).where(F.col("user_id").isNotNull() & F.col("value_prop").isNotNull() & F.col("day").isNotNull())
+    daily = keyed.groupBy("user_id", "value_prop", "day").agg(*_sums())
+    run_until_drained(daily, f"{out}/checkpoint_daily", _feature_revisions(prints_table, daily_table, f"{out}/revisions", days))
+    features = _features_for(prints_table.read(), daily_table.read(), days)
     return explode_counts(features, "copies").select(*FEATURE_COLUMNS)
 
 

@@ -53,3 +53,29 @@ def test_late_row_monitor_counts(spark, sf_small):
     report = jobs.stream_late_row_monitor(spark, sf_small).collect()
     assert sum(r.rows for r in report) == spark.read.parquet(f"{sf_small}/prints.parquet").count()
     assert all(0 <= r.late_rows <= r.rows for r in report)
+
+
+def test_late_tap_revises_flag_and_features(spark):
+    """Rows made up for the test: a print, then a tap for it arriving later."""
+    from decimal import Decimal
+
+    from offerlake.sources.feeds import PAY_DDL, PRINT_DDL
+
+    base = scratch_dir(spark, "stream-late-tap")
+    spark.createDataFrame([("2020-11-30", (0, "a"), 1), ("2020-12-01", (1, "a"), 1)], PRINT_DDL).coalesce(1).write.parquet(f"{base}/prints")
+    spark.createDataFrame([("2020-11-29", (0, "b"), 1)], PRINT_DDL).coalesce(1).write.parquet(f"{base}/taps")
+    spark.createDataFrame([("2020-11-28", Decimal("2.50"), 1, "a")], PAY_DDL).coalesce(1).write.parquet(f"{base}/pays")
+    out_clicked = scratch_dir(spark, "late-tap-clicked")
+    out_features = scratch_dir(spark, "late-tap-features")
+    jobs.stream_print_clicked(spark, base, out_clicked)
+    jobs.stream_print_features(spark, base, out_features)
+    spark.createDataFrame([("2020-11-30", (0, "a"), 1)], PRINT_DDL).coalesce(1).write.mode("append").parquet(f"{base}/taps")
+    clicked = {r.day.isoformat(): r.clicked for r in jobs.stream_print_clicked(spark, base, out_clicked).collect()}
+    assert clicked == {"2020-11-30": 1, "2020-12-01": 0}
+    revised = spark.read.parquet(f"{out_clicked}/revisions").where("epoch = 1").collect()
+    assert [(r.day.isoformat(), r.clicked) for r in revised] == [("2020-11-30", 1)]
+    feats = {r.day.isoformat(): r for r in jobs.stream_print_features(spark, base, out_features).collect()}
+    assert feats["2020-11-30"].clicked == 1 and feats["2020-12-01"].clicks_3w == 1
+    assert feats["2020-12-01"].pays_3w == 1 and feats["2020-12-01"].amount_3w == Decimal("2.50")
+    late = spark.read.parquet(f"{out_features}/revisions").where("epoch = 1").collect()
+    assert {r.day.isoformat() for r in late} == {"2020-11-30", "2020-12-01"}
