@@ -61,3 +61,45 @@ def redelivered_batch_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def landing_prints_dedup(spark: SparkSession, base: str) -> DataFrame:
     return landing.conformed_prints(read_lines(spark, base))
+
+
+# Reference statements (DuckDB) for the tests.
+LANDING_DISCOVERY_SQL = """
+WITH f AS (
+  SELECT batch_id, source_file, max(landed_at) AS landed_at, count(*) AS line_count,
+    CASE WHEN suffix(source_file, '.json') THEN 'json' WHEN suffix(source_file, '.csv') THEN 'csv' ELSE 'ignored' END AS kind
+  FROM landing_lines GROUP BY batch_id, source_file
+), s AS (
+  SELECT *, CASE kind WHEN 'json' THEN source_file[:-6] WHEN 'csv' THEN source_file[:-5] END AS stem FROM f
+)
+SELECT batch_id, source_file, landed_at, kind, stem,
+  coalesce(stem IS NOT NULL AND (SELECT count(*) FROM s t WHERE t.batch_id = s.batch_id AND t.stem = s.stem) > 1, false) AS collision,
+  line_count
+FROM s
+"""
+
+LANDING_SCHEMA_DRIFT_SQL = """
+WITH sig AS (
+  SELECT source_file, line AS signature, batch_id FROM landing_lines WHERE source_file = 'pays.csv' AND line_no = 1
+  UNION ALL
+  SELECT source_file, array_to_string(list_sort(json_keys(line)), ','), batch_id FROM landing_lines
+  WHERE source_file IN ('prints.json', 'taps.json') AND json_valid(line) AND json_type(line) = 'OBJECT'
+)
+SELECT source_file, signature, count(*) AS occurrences, min(batch_id) AS first_batch_id FROM sig GROUP BY ALL
+"""
+
+REDELIVERED_BATCH_AUDIT_SQL = """
+WITH d AS (
+  SELECT batch_id, max(landed_at) AS landed_at, count(*) AS lines, count(DISTINCT source_file) AS files
+  FROM landing_lines GROUP BY batch_id
+), same AS (
+  SELECT a.batch_id, a.files, a.lines, o.batch_id AS original, o.landed_at AS original_at
+  FROM d a JOIN d o ON a.lines = o.lines AND (o.landed_at < a.landed_at OR (o.landed_at = a.landed_at AND o.batch_id < a.batch_id))
+  WHERE NOT EXISTS (
+    SELECT 1 FROM landing_lines x WHERE x.batch_id = a.batch_id AND NOT EXISTS (
+      SELECT 1 FROM landing_lines y WHERE y.batch_id = o.batch_id AND y.source_file = x.source_file
+        AND y.line_no = x.line_no AND y.line = x.line))
+)
+SELECT batch_id, arg_min(original, (original_at, original)) AS original_batch_id, any_value(files) AS files, any_value(lines) AS lines
+FROM same GROUP BY batch_id
+"""
