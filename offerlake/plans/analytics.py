@@ -368,7 +368,7 @@ def prints_last_n_days(spark: SparkSession, base: str, n: int = 7) -> DataFrame:
 
 
 def week_label_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Per print day: ISO week labels of the original code against date-range periods."""
+    """Per print day: the compat ISO-week labels against the date-range periods."""
     feeds = Feeds.read(spark, base)
     p = periods_for(feeds.prints)
     days = conform_views(feeds.prints).where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("prints"))
