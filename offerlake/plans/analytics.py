@@ -226,7 +226,7 @@ def payment_amount_stats(spark: SparkSession, base: str) -> DataFrame:
     joined = stats.join(median, stats["value_prop"].eqNullSafe(median["value_prop"]), "left")
     return joined.select(
         stats["value_prop"], "n", "null_totals", "min_total", F.col("median").alias("median_total"), "max_total", "sum_total",
-        (F.col("sum_total").cast("double") / F.col("_valued")).alias("mean_total"),
+        F.try_divide(F.col("sum_total").cast("double"), F.col("_valued")).alias("mean_total"),
     )
 
 
