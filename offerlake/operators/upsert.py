@@ -2,16 +2,19 @@
 
 A merge rewrites only the partitions its delta touches.  It runs in three
 steps: (1) the new content of the touched partitions is written to a staging
-folder, (2) a manifest naming that staging folder and the units of work it
-covers is written, (3) the staged partitions replace the live ones by
-dynamic partition overwrite.  A run that stops after (2) is finished on
-restart by repeating (3), which is idempotent, so no delta is ever applied
-twice; a run that stops before (2) simply recomputes its delta.
+folder, (2) a step manifest naming that staging folder and the units of work
+it covers is written, (3) the staged partitions replace the live ones by
+dynamic partition overwrite and a ``.done`` marker is written beside the
+manifest.  A run that stops after (2) is finished on restart by repeating
+(3), which is idempotent, so no delta is ever applied twice; a run that
+stops before (2) simply recomputes its delta.  Markers are only ever added;
+a staging folder is removed only by the run that created it.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,8 @@ class PartitionedUpsert:
             raise ValueError(f"unknown upsert mode {mode!r}")
         self.spark, self.root, self.keys, self.part, self.measures, self.mode = spark, root.rstrip("/"), keys, partition_col, measures, mode
         self.table = f"{self.root}/table"
-        self.manifest = f"{self.root}/_pending.json"
+        self.steps = f"{self.root}/_steps"
+        self._staged_here: set[str] = set()
 
     def read(self) -> DataFrame | None:
         return self.spark.read.parquet(self.table) if storage.exists(self.spark, self.table) else None
@@ -61,29 +65,39 @@ class PartitionedUpsert:
         current = self.read()
         if current is not None and touched:
             current = current.where(F.col(self.part).isin(touched))
-        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+        step = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        staging = f"{self.root}/staging/{step}"
         self._combine(current, delta).write.mode("overwrite").partitionBy(self.part).parquet(staging)
-        storage.write_text(self.spark, self.manifest, json.dumps({"staging": staging, "units": units}))
+        self._staged_here.add(staging)
+        storage.write_text(self.spark, f"{self.steps}/{step}.json", json.dumps({"staging": staging, "units": units}))
+
+    def _pending(self) -> list[tuple[str, dict]]:
+        names = storage.list_names(self.spark, self.steps)
+        done = {n[: -len(".done")] for n in names if n.endswith(".done")}
+        out = []
+        for n in names:
+            if n.endswith(".json") and n[: -len(".json")] not in done:
+                out.append((n[: -len(".json")], json.loads(storage.read_text(self.spark, f"{self.steps}/{n}"))))
+        return out
 
     def pending_units(self) -> list:
-        text = storage.read_text(self.spark, self.manifest)
-        return json.loads(text)["units"] if text else []
+        return [u for _, m in self._pending() for u in m["units"]]
 
     def apply(self) -> list:
-        """Step 3: publish the staged partitions; returns the units it covered."""
-        text = storage.read_text(self.spark, self.manifest)
-        if not text:
-            return []
-        pending = json.loads(text)
-        if storage.exists(self.spark, pending["staging"]):
-            staged = self.spark.read.parquet(pending["staging"])
+        """Step 3: publish every staged step not yet done, in order; returns
+        the units they covered."""
+        units = []
+        for step, manifest in self._pending():
+            staged = self.spark.read.parquet(manifest["staging"])
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(self.part).parquet(self.table))
-        return pending["units"]
+            units.extend(manifest["units"])
+        return units
 
     def finish(self) -> None:
-        """Forget the manifest once its units are recorded as done."""
-        text = storage.read_text(self.spark, self.manifest)
-        if text:
-            storage.remove_own(self.spark, json.loads(text)["staging"])
-            storage.remove_own(self.spark, self.manifest)
+        """Mark published steps done, once their units are recorded."""
+        for step, manifest in self._pending():
+            storage.write_text(self.spark, f"{self.steps}/{step}.done", "")
+            if manifest["staging"] in self._staged_here:
+                storage.remove_own(self.spark, manifest["staging"])
+                self._staged_here.discard(manifest["staging"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,17 +24,29 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a temporary name, then rename."""
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file atomically (temporary name, then rename).
+
+    Never replaces an existing file: returns False, leaving it as it is,
+    when ``path`` already exists.
+    """
     fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        return False
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    return bool(fs.rename(tmp, p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path`` (empty when it does not exist)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -54,7 +68,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never a caller's path)."""
+    """Delete a folder created earlier in this same run (never a caller's
+    path, a setting's path, or anything an earlier run left)."""
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
