@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.dates import iso_week, iso_year, week_start
 from offerlake.functions.offers import canonical_offer
+from offerlake.operators.activity import daily_activity
 from offerlake.operators.clicks import flag_clicked
 from offerlake.plans.features import build_print_features
 from offerlake.plans.periods import between, newest_day, period_label, periods_for
@@ -686,3 +687,30 @@ SELECT c.cohort_week, a.w AS week_start, CAST((a.w - c.cohort_week) / 7 AS INTEG
   s.cohort_size, count(*) / s.cohort_size AS retention
 FROM a JOIN c USING (user_id) JOIN s USING (cohort_week) GROUP BY c.cohort_week, a.w, s.cohort_size
 """
+
+
+def click_to_pay_lag(spark: SparkSession, base: str) -> DataFrame:
+    """How long after a tap users pay: for every payment, the days since the
+    payer's latest tap on the same offer on or before the payment day
+    (NULL lag when there was none), counted per lag.
+
+    The as-of lookup is a running ``max`` over the daily activity table,
+    partitioned by (user, offer): after the daily aggregate a partition
+    holds at most one row per day, so a hot user cannot skew it.
+    """
+    feeds = Feeds.read(spark, base)
+    daily = daily_activity(conform_views(feeds.prints), conform_views(feeds.taps), conform_pays(feeds.pays))
+    w = Window.partitionBy("user_id", "value_prop").orderBy(F.unix_date("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_tap = F.max(F.when(F.col("clicks") > 0, F.col("day"))).over(w)
+    paid = daily.withColumn("_last_tap", last_tap).where(F.col("pays") > 0)
+    lagged = paid.withColumn("lag_days", F.datediff("day", "_last_tap"))
+    return lagged.groupBy("lag_days").agg(F.sum("pays").alias("pays"), _money_sum("amount").alias("amount"))
+
+
+CLICK_TO_PAY_LAG_SQL = FEED_CTES + """
+, y AS (SELECT * FROM pa WHERE user_id IS NOT NULL AND vp IS NOT NULL AND d IS NOT NULL),
+l AS (
+  SELECT y.total, y.d - (SELECT max(ta.d) FROM ta WHERE ta.user_id = y.user_id AND ta.vp = y.vp AND ta.d <= y.d) AS lag_days FROM y
+)
+SELECT lag_days, count(*) AS pays, CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) AS amount FROM l GROUP BY lag_days
+"""
