@@ -33,6 +33,18 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(path)
 
 
+def read_layer(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Every table of a layer folder, by name: each sub-folder (or
+    ``name.fmt`` entry) is one table.  Reading is lazy."""
+    tables = {}
+    for entry in storage.list_names(spark, folder):
+        if entry.startswith(("_", ".")):
+            continue
+        name = entry[: -len(fmt) - 1] if entry.endswith(f".{fmt}") else entry
+        tables[name] = spark.read.format(fmt).load(f"{folder.rstrip('/')}/{entry}")
+    return tables
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-spread a table that arrives in fewer splits than the cluster has
     cores (a small table stored as one file), so per-row parsing runs in

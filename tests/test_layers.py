@@ -47,3 +47,17 @@ def test_landing_to_gold_restart_converges(spark, sf_small):
     first = sorted(map(tuple, layers.landing_to_gold(spark, lines, out).collect()))
     again = sorted(map(tuple, layers.landing_to_gold(spark, lines, out).collect()))
     assert first == again and len(first) == 5
+
+
+def test_gold_reads_back_exactly(spark, sf_small):
+    from offerlake.sources.feeds import Feeds, read_layer
+
+    out = scratch_dir(spark, "gold-readback")
+    layers.run_layer(spark, "gold", sf_small, out)
+    back = layers.read_gold(spark, out)
+    built = layers.gold_tables(Feeds.read(spark, sf_small))
+    assert set(back) == set(built) == set(read_layer(spark, out))
+    for name, df in built.items():
+        a = sorted(map(str, df.collect()))
+        b = sorted(map(str, back[name].select(*df.columns).collect()))
+        assert a == b, name
