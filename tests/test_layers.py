@@ -56,7 +56,12 @@ def test_gold_reads_back_exactly(spark, sf_small):
     layers.run_layer(spark, "gold", sf_small, out)
     back = layers.read_gold(spark, out)
     built = layers.gold_tables(Feeds.read(spark, sf_small))
-    assert set(back) == set(built) == set(read_layer(spark, out))
+    assert set(back) == set(built)
+    silver_out = scratch_dir(spark, "silver-catalog")
+    layers.run_layer(spark, "silver", sf_small, silver_out)
+    catalog = read_layer(spark, silver_out)
+    assert set(catalog) == {"conformed", "prints_taps_and_pays_daily"}
+    assert catalog["conformed"].count() == layers.silver.build_conformed_feeds(Feeds.read(spark, sf_small)).count()
     for name, df in built.items():
         a = sorted(map(str, df.collect()))
         b = sorted(map(str, back[name].select(*df.columns).collect()))
