@@ -79,3 +79,22 @@ def test_late_tap_revises_flag_and_features(spark):
     assert feats["2020-12-01"].pays_3w == 1 and feats["2020-12-01"].amount_3w == Decimal("2.50")
     late = spark.read.parquet(f"{out_features}/revisions").where("epoch = 1").collect()
     assert {r.day.isoformat() for r in late} == {"2020-11-30", "2020-12-01"}
+
+
+def test_stream_bronze_restart_between_files(spark, sf_small):
+    """The landing lines arrive as two files; the query stops after the first
+    and is restarted once the second lands."""
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(f"{sf_small}/landing_lines.parquet")
+    cut = lines.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    base = scratch_dir(spark, "stream-bronze-restart")
+    lines.where(F.col("batch_id") <= cut).coalesce(1).write.parquet(f"{base}/landing_lines")
+    out = scratch_dir(spark, "stream-bronze-restart-out")
+    first = jobs.stream_bronze_ingest(spark, base, out)
+    assert 0 < first.select("batch_id").distinct().count() < lines.select("batch_id").distinct().count()
+    lines.where(F.col("batch_id") > cut).coalesce(1).write.mode("append").parquet(f"{base}/landing_lines")
+    final = jobs.stream_bronze_ingest(spark, base, out)
+    assert same_rows(final, bronze.ingest(spark, lines, scratch_dir(spark, "bronze-batch-all")))
+    loaded = spark.read.parquet(f"{out}/bronze").groupBy("batch_id", "source_file", "line_no").count()
+    assert loaded.where("count > 1").count() == 0
