@@ -98,3 +98,20 @@ def test_stream_bronze_restart_between_files(spark, sf_small):
     assert same_rows(final, bronze.ingest(spark, lines, scratch_dir(spark, "bronze-batch-all")))
     loaded = spark.read.parquet(f"{out}/bronze").groupBy("batch_id", "source_file", "line_no").count()
     assert loaded.where("count > 1").count() == 0
+
+
+def test_stream_validation_restart_between_files(spark, odd):
+    """Lines arrive as two files, split inside files so some CSV lines come
+    before their header's file is complete; the restarted query ends with
+    exactly the batch quarantine."""
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(f"{odd}/landing_lines.parquet")
+    base = scratch_dir(spark, "stream-validation-restart")
+    early = (F.col("line_no") % 2 == 0) | (F.col("line_no") == 1)
+    lines.where(early).coalesce(1).write.parquet(f"{base}/landing_lines")
+    out = scratch_dir(spark, "stream-validation-restart-out")
+    jobs.stream_landing_validation(spark, base, out)
+    lines.where(~early).coalesce(1).write.mode("append").parquet(f"{base}/landing_lines")
+    final = jobs.stream_landing_validation(spark, base, out)
+    assert same_rows(final, landing.landing_validation(spark, odd))
