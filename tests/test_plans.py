@@ -28,3 +28,28 @@ def test_reports_prune_columns(spark, sf_small):
     assert "ReadSchema: struct<pay_date:string,total:decimal(18,2),user_id:bigint,value_prop:string>" in plan
     plan = plan_text(gold.build_user_views_report(feeds, p))
     assert "ReadSchema: struct<day:string,event_data:struct<value_prop:string>,user_id:bigint>" in plan
+
+
+def test_no_cartesian_products_or_python_udfs(spark, sf_small):
+    from offerlake.plans import analytics, approximate, landing, silver
+
+    lazy = [
+        analytics.print_clicked, analytics.offer_daily_ctr, analytics.position_click_rate, analytics.offer_weekly_funnel,
+        analytics.user_engagement_profile, analytics.top_users_by_spend, analytics.new_users_last_week,
+        analytics.user_value_counts, analytics.user_offer_latest_state, analytics.spend_by_offer_period,
+        analytics.offer_conversion_rate, analytics.payment_amount_stats, analytics.payments_without_print_day,
+        analytics.orphan_taps, analytics.clicks_definition_gap, analytics.offer_name_variants,
+        analytics.duplicate_prints_audit, analytics.feed_quality_report, analytics.late_rows_report,
+        analytics.hot_key_skew_report, analytics.prints_last_n_days, analytics.week_label_audit,
+        analytics.date_parse_audit, analytics.ctr_by_prior_engagement, analytics.weekly_cohort_retention,
+        analytics.click_to_pay_lag, approximate.approx_distinct_users_per_offer_day,
+        approximate.approx_payment_quantiles, approximate.print_sample_by_offer, silver.join_prints_taps,
+        silver.join_pays, silver.prints_with_clicked_compat, silver.user_views_report_compat,
+        silver.user_payments_report_compat, silver.silver_daily_row_estimate, silver.distinct_amounts,
+        silver.distinct_pay_stats, landing.landing_discovery, landing.feed_jsonl_scan, landing.pays_csv_scan,
+        landing.landing_schema_drift, landing.redelivered_batch_audit, landing.landing_prints_dedup,
+    ]
+    for job in lazy:
+        plan = plan_text(job(spark, sf_small))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert node not in plan, (job.__name__, node)
