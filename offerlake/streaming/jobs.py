@@ -73,6 +73,9 @@ def upsert_handler(table: PartitionedUpsert) -> Callable[[DataFrame, int], None]
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed), so state
+    larger than executor memory does not fail the query.  A query's
+    checkpoint records its provider, so restarts keep the one they began with."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
@@ -103,6 +106,7 @@ def _sums() -> list:
 
 def stream_offer_daily_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Running per (day, offer) counts and amount, updated in place per micro-batch."""
+    _use_rocksdb(spark)
     out = out or scratch_dir(spark, "stream_offer_daily_counts")
     events = _events(_feed_streams(spark, base)).where(F.col("day").isNotNull() & F.col("value_prop").isNotNull())
     counts = events.groupBy("day", "value_prop").agg(*_sums()).withColumnRenamed("views", "prints").withColumnRenamed("clicks", "taps")
@@ -163,6 +167,7 @@ def stream_print_clicked(spark: SparkSession, base: str, out: str | None = None)
     appends the flags it turns on to a revisions table.  The current flags
     are the join of the two published tables.
     """
+    _use_rocksdb(spark)
     out = out or scratch_dir(spark, "stream_print_clicked")
     streams = _feed_streams(spark, base)
     prints_table = PartitionedUpsert(spark, f"{out}/prints", ["user_id", "day", "value_prop", "position"], "day", ["copies"], mode="replace")
