@@ -103,3 +103,33 @@ WITH d AS (
 SELECT batch_id, arg_min(original, (original_at, original)) AS original_batch_id, any_value(files) AS files, any_value(lines) AS lines
 FROM same GROUP BY batch_id
 """
+
+FEED_JSONL_SCAN_SQL = """
+WITH l AS (
+  SELECT batch_id, source_file, line_no, line, coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS obj
+  FROM landing_lines WHERE source_file IN ('prints.json', 'taps.json') AND trim(line, ' \t\r\n') <> ''
+), v AS (
+  SELECT batch_id, source_file, line_no, CASE WHEN obj THEN CAST(line AS JSON) END AS j FROM l WHERE obj
+), t AS (
+  SELECT *, json_type(j, '$.day') AS td, json_extract_string(j, '$.day') AS day_text,
+    json_type(j, '$.user_id') AS tu, json_type(j, '$.event_data') AS te FROM v
+), checked AS (
+  SELECT batch_id, source_file, line_no, j,
+    (td IS NOT NULL AND td <> 'NULL' AND NOT (td = 'VARCHAR'
+        AND regexp_full_match(day_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+        AND coalesce(CASE WHEN length(day_text) > 10 THEN try_strptime(day_text, '%Y-%m-%d %H:%M:%S')
+                          ELSE try_strptime(day_text, '%Y-%m-%d') END IS NOT NULL, false)))
+    OR (tu IS NOT NULL AND tu <> 'NULL' AND NOT (tu IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(j, '$.user_id') AS BIGINT) IS NOT NULL))
+    OR (te IS NOT NULL AND te NOT IN ('NULL', 'OBJECT')) AS corrupt
+  FROM t
+)
+SELECT batch_id, source_file, line_no,
+  CASE WHEN NOT corrupt THEN json_extract_string(j, '$.day') END AS day,
+  CASE WHEN NOT corrupt THEN TRY_CAST(json_extract(j, '$.event_data.position') AS BIGINT) END AS position,
+  CASE WHEN NOT corrupt THEN json_extract_string(j, '$.event_data.value_prop') END AS value_prop,
+  CASE WHEN NOT corrupt THEN TRY_CAST(json_extract(j, '$.user_id') AS BIGINT) END AS user_id,
+  corrupt
+FROM checked
+UNION ALL
+SELECT batch_id, source_file, line_no, NULL, NULL, NULL, NULL, true FROM l WHERE NOT obj
+"""
