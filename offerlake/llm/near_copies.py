@@ -207,7 +207,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     sets = rows.where("n > 0 AND id IS NOT NULL").groupBy("content", "bands", "n").agg(F.min("id").alias("id"))
     members = stored(_families(sets).join(sets.select("id", "n"), "id").dropDuplicates(["id"]), "families")
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    found = components(_links(_blocked(members).join(texts, "id")))
+    # The members grow with the table, so they are never broadcast.
+    found = components(_links(_blocked(members).hint("merge").join(texts, "id")))
     least = sets.select("content", "id").join(found.withColumnRenamed("node", "id"), "id", "left").select("content", F.coalesce("component", "id").alias("of_set"))
     own = F.when(F.col("n") > 0, F.col("of_set"))
     joined = rows.select("id", "n", "content").join(least, "content", "left").withColumn("component_id", F.coalesce(own, F.col("id")))
@@ -217,7 +218,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies, that with the
     least key.  Rows without a key stay."""
-    dropped = near_copies(docs, key, text).where("NOT kept").select(key)
+    dropped = near_copies(docs, key, text).where("NOT kept").select(key).hint("merge")
     return docs.join(dropped, key, "left_anti").select(*docs.columns)
 
 
