@@ -3,66 +3,31 @@
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
   which returns values that occur in the group.
-* Heavy hitters use mergeable Misra-Gries summaries: each partition keeps at
-  most ``capacity`` counters over Arrow batches (vectorised with pandas), and
-  the summaries are added up, which under-counts any key by at most
-  N / (capacity + 1).  Input is read once and only the summaries shuffle.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), which is
+  merged from the partitions in one pass.
 * Stratified sampling keeps each row independently with its stratum's
   probability, so strata never have to be gathered or counted first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.session import scratch_dir
-
-SUMMARY_SCHEMA = "key long, est long, seen long"
-
-
-def _misra_gries(column: str, capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch[column]
-            seen += len(values)
-            counts = values.dropna().astype("int64").value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        keys = pd.array(counters.index.to_numpy(dtype="int64"), dtype="Int64")
-        yield pd.DataFrame({"key": keys, "est": counters.to_numpy(dtype="int64"), "seen": 0})
-        yield pd.DataFrame({"key": pd.array([None], dtype="Int64"), "est": [0], "seen": [seen]})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, slack: float = 0.001, capacity: int | None = None) -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with estimated counts.
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, slack: float = 0.001) -> DataFrame:
+    """Keys holding at least ``share`` of all rows, with estimated counts ``est``.
 
     Reports every key with count >= share*N and none with count <
-    (share - slack)*N; estimates are at most slack*N below the truth.  NULL
-    keys count towards N but are never reported.
+    (share - slack)*N; estimates are within slack*N of the truth.  NULL keys
+    count towards N but are never reported.
     """
-    capacity = capacity or int(2 / slack)
-    summaries = df.select(column).mapInPandas(_misra_gries(column, capacity), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("key").agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))
-    # Per-partition summaries are written once, so the row total and the
-    # candidates come from the same single pass over the input.
-    stored = scratch_dir(df.sparkSession, "heavy_hitters")
-    merged.write.parquet(stored)
-    merged = df.sparkSession.read.parquet(stored)
-    n = merged.agg(F.sum("seen")).first()[0] or 0
-    return (
-        merged.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(n * (share - slack / 2))))
-        .select(F.col("key").alias(column), "est")
-    )
+    most = int(1 / (share - slack)) + 1
+    tracked = 1 << math.ceil(math.log2(8 / slack))  # the sketch errs by at most 3.5 / tracked of all rows
+    top = F.expr(f"approx_top_k({column}, {most}, {tracked}) FILTER (WHERE {column} IS NOT NULL)")
+    found = df.agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    return found.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * (share - slack / 2)).select(F.col("item").alias(column), F.col("count").alias("est"))
 
 
 def row_uniform(identity: list[Column], seed: int) -> Column:

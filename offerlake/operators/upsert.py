@@ -21,31 +21,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.sources import storage
+from offerlake.sources.sinks import read_own, replace_partitions, write_table
 
 
 class PartitionedUpsert:
     """An upsertable table under ``root``, partitioned by ``partition_col``.
 
-    ``mode='add'`` adds the delta's ``measures`` to existing keys; ``mode=
+    ``schema`` declares its columns.  ``mode='add'`` adds the delta's ``measures`` to existing keys; ``mode=
     'replace'`` replaces existing keys' rows with the delta's.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], partition_col: str, measures: list[str], mode: str = "add"):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str], partition_col: str, measures: list[str], mode: str = "add"):
         if mode not in ("add", "replace"):
             raise ValueError(f"unknown upsert mode {mode!r}")
-        self.spark, self.root, self.keys, self.part, self.measures, self.mode = spark, root.rstrip("/"), keys, partition_col, measures, mode
+        self.spark, self.root, self.schema, self.keys, self.part, self.measures, self.mode = spark, root.rstrip("/"), schema, keys, partition_col, measures, mode
         self.table = f"{self.root}/table"
         self.steps = f"{self.root}/_steps"
         self._staged_here: set[str] = set()
 
-    def read(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.table) if storage.exists(self.spark, self.table) else None
+    def read(self) -> DataFrame:
+        return read_own(self.spark, self.table, self.schema)
 
-    def _combine(self, current: DataFrame | None, delta: DataFrame) -> DataFrame:
+    def _combine(self, current: DataFrame, delta: DataFrame) -> DataFrame:
         cols = [*self.keys, *self.measures] + ([self.part] if self.part not in self.keys else [])
         delta = delta.select(*cols)
-        if current is None:
-            return delta
         current = current.select(*cols)
         if self.mode == "replace":
             c, d = current.alias("c"), delta.select(*self.keys).alias("d")
@@ -62,12 +61,14 @@ class PartitionedUpsert:
     def stage(self, delta: DataFrame, units: list) -> None:
         """Steps 1 and 2: write the touched partitions' new content and the manifest."""
         touched = [r[0] for r in delta.select(self.part).distinct().collect()]
-        current = self.read()
-        if current is not None and touched:
-            current = current.where(F.col(self.part).isin(touched))
+        known = [t for t in touched if t is not None]
+        reached = F.col(self.part).isin(known)
+        if len(known) < len(touched):
+            reached |= F.col(self.part).isNull()
+        current = self.read().where(reached)
         step = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         staging = f"{self.root}/staging/{step}"
-        self._combine(current, delta).write.mode("overwrite").partitionBy(self.part).parquet(staging)
+        write_table(self._combine(current, delta), staging, partition_by=[self.part])
         self._staged_here.add(staging)
         storage.write_text(self.spark, f"{self.steps}/{step}.json", json.dumps({"staging": staging, "units": units}))
 
@@ -88,9 +89,7 @@ class PartitionedUpsert:
         the units they covered."""
         units = []
         for step, manifest in self._pending():
-            staged = self.spark.read.parquet(manifest["staging"])
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(self.part).parquet(self.table))
+            replace_partitions(read_own(self.spark, manifest["staging"], self.schema), self.table, [self.part])
             units.extend(manifest["units"])
         return units
 

@@ -200,10 +200,11 @@ def lower_median(values: DataFrame, group: str, value: str, accuracy: int = MEDI
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
     ).select(F.col(group).alias("_g"), "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    joined = valued.join(bounds, valued[group].eqNullSafe(bounds["_g"]))
+    counted = valued.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    joined = counted.join(bounds, counted[group].eqNullSafe(bounds["_g"]))
     below = F.col(value) < F.col("_lo")
     inside = F.when(~below & (F.col(value) <= F.col("_hi")), F.col(value))
-    cells = joined.groupBy("_g", "_n", below.alias("_below"), inside.alias("_v")).agg(F.count(F.lit(1)).alias("_k"))
+    cells = joined.groupBy("_g", "_n", below.alias("_below"), inside.alias("_v")).agg(F.sum("_c").alias("_k"))
     under = cells.where(F.col("_below")).select(F.col("_g").alias("_ug"), F.col("_k").alias("_under"))
     near = cells.where(~F.col("_below") & F.col("_v").isNotNull()).join(under, F.col("_g").eqNullSafe(F.col("_ug")), "left").select(
         "_g", "_n", "_v", "_k", F.coalesce("_under", F.lit(0)).alias("_under"))

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from offerlake.session import scratch_dir
 from offerlake.sources import landing
-from offerlake.sources.feeds import read_table, spread
-from offerlake.sources.sinks import write_table
+from offerlake.sources.feeds import read_table
+from offerlake.sources.sinks import read_own, write_table
+
+QUARANTINE = "batch_id bigint, source_file string, line_no bigint, reason string, line string"
 
 
 def read_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The landing lines table, spread over the cluster's cores when it
-    arrives in fewer splits than that (a small table in one file); a large
-    table already has enough splits and is read as it is."""
-    return spread(read_table(spark, base, "landing_lines"), "batch_id", "source_file", "line_no")
+    return read_table(spark, base, "landing_lines")
 
 
 def landing_discovery(spark: SparkSession, base: str) -> DataFrame:
@@ -24,23 +23,31 @@ def landing_discovery(spark: SparkSession, base: str) -> DataFrame:
     return landing.discover(read_lines(spark, base))
 
 
-def validate_and_quarantine(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Write the bad feed lines to ``quarantine`` and return the good ones.
+def validate_and_quarantine(lines: DataFrame, quarantine: str, passed: str | None = None) -> DataFrame:
+    """Write the bad feed lines to ``quarantine`` and return the good ones,
+    which are also written to ``passed`` if that is given.
 
     Good lines are the feed lines (prints, taps, pays files) that are not in
     the quarantine; downstream loaders read only those.
     """
     write_table(landing.validation_failures(lines), quarantine)
-    bad = lines.sparkSession.read.parquet(quarantine).select("batch_id", "source_file", "line_no")
+    bad = read_own(lines.sparkSession, quarantine, QUARANTINE).select("batch_id", "source_file", "line_no")
     feeds = lines.where(F.col("source_file").isin(*landing.JSON_FEEDS, *landing.CSV_FEEDS))
-    return feeds.join(bad, ["batch_id", "source_file", "line_no"], "left_anti")
+    good = feeds.join(bad, ["batch_id", "source_file", "line_no"], "left_anti")
+    if passed:
+        write_table(good, passed)
+    return good
+
 
+def landing_validation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Bad feed lines with their first failing check.
 
-def landing_validation(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
-    """Bad feed lines with their first failing check, written to a quarantine table."""
-    quarantine = quarantine or scratch_dir(spark, "landing_quarantine")
-    validate_and_quarantine(read_lines(spark, base), quarantine)
-    return spark.read.parquet(quarantine)
+    They are written to ``out/quarantine`` and the good lines to ``out/passed``,
+    from where loaders take them.
+    """
+    out = out or scratch_dir(spark, "landing_validation")
+    validate_and_quarantine(read_lines(spark, base), f"{out}/quarantine", f"{out}/passed")
+    return read_own(spark, f"{out}/quarantine", QUARANTINE)
 
 
 def feed_jsonl_scan(spark: SparkSession, base: str) -> DataFrame:

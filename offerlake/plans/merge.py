@@ -1,4 +1,4 @@
-"""Keep the per (user, offer, day) activity table current, drop by drop.
+"""Keep the per (user, offer, day) activity table current as drops arrive.
 
 Each landing drop's good feed lines are aggregated to a daily delta and
 upserted into the activity table (partitioned by day, so a drop rewrites
@@ -16,8 +16,9 @@ from offerlake.functions.dates import day_of
 from offerlake.operators.upsert import PartitionedUpsert
 from offerlake.plans.landing import read_lines
 from offerlake.session import scratch_dir
-from offerlake.sources import landing, storage
+from offerlake.sources import landing
 from offerlake.sources.feeds import MONEY, MONEY_SUM
+from offerlake.sources.sinks import read_own
 
 KEYS = ["user_id", "value_prop", "day"]
 MEASURES = ["views", "clicks", "pays", "amount"]
@@ -40,9 +41,15 @@ def drop_delta(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("amount"), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("amount"))
 
 
-def merge_drops(spark: SparkSession, lines: DataFrame, root: str, step: int = 4) -> DataFrame:
-    """Merge every eligible drop not yet merged into the table under ``root``."""
-    table = PartitionedUpsert(spark, root, KEYS, "day", MEASURES, mode="add")
+ACTIVITY = f"user_id bigint, value_prop string, day date, views bigint, clicks bigint, pays bigint, amount {MONEY_SUM}"
+
+
+def merge_drops(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Merge all eligible drops not yet merged into the table under ``root``.
+
+    They are merged as one delta: sums don't depend on the order of the drops.
+    """
+    table = PartitionedUpsert(spark, root, ACTIVITY, KEYS, "day", MEASURES, mode="add")
     log = f"{root}/_merged_drops"
 
     def record(ids: list) -> None:
@@ -53,23 +60,14 @@ def merge_drops(spark: SparkSession, lines: DataFrame, root: str, step: int = 4)
     record(table.apply())
     files = landing.discover(lines)
     skip = landing.drops(files).where(F.col("collision")).select("batch_id").unionByName(landing.redelivered(lines).select("batch_id"))
-    eligible = landing.drops(files).join(skip, "batch_id", "left_anti")
-    while True:
-        pending = eligible
-        if storage.exists(spark, log):
-            pending = pending.join(spark.read.parquet(log), "batch_id", "left_anti")
-        batch = pending.orderBy("landed_at", "batch_id").limit(step).collect()
-        if not batch:
-            break
-        ids = [r["batch_id"] for r in batch]
-        table.stage(drop_delta(lines.where(F.col("batch_id").isin(ids))), ids)
+    done = read_own(spark, log, "batch_id long")
+    pending = [r["batch_id"] for r in landing.drops(files).join(skip.unionByName(done), "batch_id", "left_anti").select("batch_id").collect()]
+    if pending:
+        table.stage(drop_delta(lines.where(F.col("batch_id").isin(pending))), pending)
         record(table.apply())
-    return table.read().select(*KEYS, *MEASURES) if table.read() is not None else drop_delta(lines.where(F.lit(False)))
+    return table.read().select(*KEYS, *MEASURES)
 
 
 def daily_activity_merge(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge every landing drop under ``base`` into a fresh activity table."""
-    out = out or scratch_dir(spark, "daily_activity_merge")
-    lines = read_lines(spark, base)
-    merge_drops(spark, lines, out)
-    return merge_drops(spark, lines, out)
+    return merge_drops(spark, read_lines(spark, base), out or scratch_dir(spark, "daily_activity_merge"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.checks import blank, csv_field_count, csv_reason, json_reason_from_types, json_types
+from offerlake.functions.checks import blank, csv_field_count, csv_reason, json_object, json_reason_from_types, json_types
 from offerlake.functions.dates import day_of
 
 JSON_FEEDS = ("prints.json", "taps.json")
@@ -41,14 +41,14 @@ def discover(lines: DataFrame) -> DataFrame:
 
 
 def drops(discovered: DataFrame) -> DataFrame:
-    """One row per drop: arrival time and whether any of its stems collide."""
-    return discovered.groupBy("batch_id").agg(F.max("landed_at").alias("landed_at"), F.max(F.col("collision").cast("int")).cast("boolean").alias("collision"))
+    """One row per drop: arrival time, whether any of its stems collide, number of lines."""
+    return discovered.groupBy("batch_id").agg(F.max("landed_at").alias("landed_at"), F.max(F.col("collision").cast("int")).cast("boolean").alias("collision"), F.sum("line_count").alias("lines"))
 
 
 def json_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines of JSON feed files, parsed, with ``reason`` (NULL when good)."""
     rows = lines.where(file_kind(F.col("source_file")) == "json").where(~blank(F.col("line")))
-    parsed = rows.withColumn("_v", F.try_parse_json(F.col("line")))
+    parsed = rows.withColumn("_v", json_object(F.col("line")))
     typed = parsed.select("*", *json_types(F.col("_v")), F.try_variant_get("_v", "$.day", "string").alias("_day"))
     checked = typed.withColumn("reason", json_reason_from_types(F.col("_day")))
     good = F.col("reason").isNull()
@@ -129,7 +129,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     keys = F.json_object_keys(F.col("line"))
     json_sig = lines.where(F.col("source_file").isin(*JSON_FEEDS)).select(
         "source_file", F.array_join(F.array_sort(keys), ",").alias("signature"), "batch_id", keys.alias("_k")
-    ).where(F.schema_of_variant(F.try_parse_json(F.col("line"))).startswith("OBJECT")).drop("_k")
+    ).where(F.schema_of_variant(json_object(F.col("line"))).startswith("OBJECT")).drop("_k")
     return csv_sig.unionByName(json_sig).groupBy("source_file", "signature").agg(
         F.count(F.lit(1)).alias("occurrences"), F.min("batch_id").alias("first_batch_id"))
 
@@ -151,7 +151,8 @@ def redelivered(lines: DataFrame) -> DataFrame:
     firsts = per_drop.withColumn("original_batch_id", F.first("batch_id").over(order))
     candidates = firsts.where(F.col("original_batch_id") != F.col("batch_id")).select("batch_id", "original_batch_id", "files", "lines")
     a = lines.select("batch_id", "source_file", "line_no", "line")
-    b = lines.select(F.col("batch_id").alias("original_batch_id"), "source_file", "line_no", "line")
+    originals = candidates.select(F.col("original_batch_id").alias("batch_id")).distinct()
+    b = lines.join(originals, "batch_id", "left_semi").select(F.col("batch_id").alias("original_batch_id"), "source_file", "line_no", "line")
     matched = (
         candidates.select("batch_id", "original_batch_id").join(a, "batch_id")
         .join(b, ["original_batch_id", "source_file", "line_no", "line"])

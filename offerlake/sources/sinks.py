@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
+from offerlake.sources.storage import exists
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -22,11 +24,31 @@ CSV_OPTIONS = {
 }
 
 
+def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with the rows of a partition together, so that each partition
+    gets few files; Spark splits those that are large."""
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows for."""
+    clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def read_own(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that this library writes, also before it has any file."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+    """Replace the whole table at ``path`` with ``df``, whatever the session's overwrite mode."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = clustered(df, partition_by).write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":

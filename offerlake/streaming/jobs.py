@@ -24,12 +24,16 @@ from offerlake.operators.wide import explode_counts
 from offerlake.operators.activity import trailing_activity
 from offerlake.plans import bronze as bronze_layer
 from offerlake.plans.features import FEATURE_COLUMNS
+from offerlake.plans.landing import QUARANTINE
+from offerlake.plans.merge import ACTIVITY
 from offerlake.plans.reference import FEED_CTES
 from offerlake.session import scratch_dir
 from offerlake.sources import landing, storage
 from offerlake.sources.feeds import MONEY, MONEY_SUM, MONEY_WIDE, read_table
+from offerlake.sources.sinks import read_own, replace_partitions
 
 STATE_BUCKETS = 16
+PRINT_COUNTS = "user_id bigint, day date, value_prop string, position bigint, copies bigint"
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
@@ -65,7 +69,9 @@ def upsert_handler(table: PartitionedUpsert) -> Callable[[DataFrame, int], None]
     def handle(batch: DataFrame, epoch: int) -> None:
         table.apply()
         table.finish()
+        batch.persist()  # staging reads it twice, and it comes out of a stateful aggregate
         table.stage(batch, [epoch])
+        batch.unpersist()
         table.apply()
         table.finish()
 
@@ -110,7 +116,7 @@ def stream_offer_daily_counts(spark: SparkSession, base: str, out: str | None =
     out = out or scratch_dir(spark, "stream_offer_daily_counts")
     events = _events(_feed_streams(spark, base)).where(F.col("day").isNotNull() & F.col("value_prop").isNotNull())
     counts = events.groupBy("day", "value_prop").agg(*_sums()).withColumnRenamed("views", "prints").withColumnRenamed("clicks", "taps")
-    table = PartitionedUpsert(spark, f"{out}/result", ["day", "value_prop"], "day", ["prints", "taps", "pays", "amount"], mode="replace")
+    table = PartitionedUpsert(spark, f"{out}/result", f"day date, value_prop string, prints bigint, taps bigint, pays bigint, amount {MONEY_SUM}", ["day", "value_prop"], "day", ["prints", "taps", "pays", "amount"], mode="replace")
     run_until_drained(counts, f"{out}/checkpoint", upsert_handler(table))
     return table.read().select("day", "value_prop", "prints", "taps", "pays", "amount")
 
@@ -122,7 +128,7 @@ def stream_user_activity_state(spark: SparkSession, base: str, out: str | None =
     events = _events(_feed_streams(spark, base)).where(F.col("user_id").isNotNull())
     state = events.groupBy("user_id").agg(*_sums(), F.max("day").alias("last_day"))
     state = state.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(STATE_BUCKETS)))
-    table = PartitionedUpsert(spark, f"{out}/result", ["user_id"], "bucket", ["views", "clicks", "pays", "amount", "last_day"], mode="replace")
+    table = PartitionedUpsert(spark, f"{out}/result", f"user_id bigint, bucket bigint, views bigint, clicks bigint, pays bigint, amount {MONEY_SUM}, last_day date", ["user_id"], "bucket", ["views", "clicks", "pays", "amount", "last_day"], mode="replace")
     run_until_drained(state, f"{out}/checkpoint", upsert_handler(table))
     return table.read().select("user_id", "views", "clicks", "pays", "amount", "last_day")
 
@@ -142,8 +148,6 @@ def _flag_revisions(spark: SparkSession, prints_table: PartitionedUpsert, taps_t
     def handle(batch: DataFrame, epoch: int) -> None:
         upsert(batch, epoch)
         printed = prints_table.read()
-        if printed is None:
-            return
         revised = printed.join(batch.select("user_id", "day", "value_prop"), ["user_id", "day", "value_prop"]).withColumn("clicked", F.lit(1))
         (revised.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(revisions))
@@ -170,8 +174,8 @@ def stream_print_clicked(spark: SparkSession, base: str, out: str | None = None)
     _use_rocksdb(spark)
     out = out or scratch_dir(spark, "stream_print_clicked")
     streams = _feed_streams(spark, base)
-    prints_table = PartitionedUpsert(spark, f"{out}/prints", ["user_id", "day", "value_prop", "position"], "day", ["copies"], mode="replace")
-    taps_table = PartitionedUpsert(spark, f"{out}/taps", ["user_id", "day", "value_prop"], "day", ["taps"], mode="replace")
+    prints_table = PartitionedUpsert(spark, f"{out}/prints", PRINT_COUNTS, ["user_id", "day", "value_prop", "position"], "day", ["copies"], mode="replace")
+    taps_table = PartitionedUpsert(spark, f"{out}/taps", "user_id bigint, day date, value_prop string, taps bigint", ["user_id", "day", "value_prop"], "day", ["taps"], mode="replace")
     run_until_drained(_print_groups(streams["prints"]), f"{out}/checkpoint_prints", upsert_handler(prints_table))
     taps = streams["taps"].select("user_id", day_of("day").alias("day"), F.col("event_data.value_prop").alias("value_prop")).where(
         F.col("user_id").isNotNull() & F.col("day").isNotNull() & F.col("value_prop").isNotNull())
@@ -202,8 +206,6 @@ def _feature_revisions(prints_table: PartitionedUpsert, daily_table: Partitioned
     def handle(batch: DataFrame, epoch: int) -> None:
         upsert(batch, epoch)
         printed = prints_table.read()
-        if printed is None:
-            return
         reach = F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days))).alias("day")
         touched = batch.select("user_id", "value_prop", reach).distinct()
         affected = printed.join(touched, ["user_id", "value_prop", "day"], "left_semi")
@@ -229,8 +231,8 @@ def stream_print_features(spark: SparkSession, base: str, out: str | None = None
     _use_rocksdb(spark)
     out = out or scratch_dir(spark, "stream_print_features")
     streams = _feed_streams(spark, base)
-    daily_table = PartitionedUpsert(spark, f"{out}/daily", ["user_id", "value_prop", "day"], "day", ["views", "clicks", "pays", "amount"], mode="replace")
-    prints_table = PartitionedUpsert(spark, f"{out}/prints", ["user_id", "day", "value_prop", "position"], "day", ["copies"], mode="replace")
+    daily_table = PartitionedUpsert(spark, f"{out}/daily", ACTIVITY, ["user_id", "value_prop", "day"], "day", ["views", "clicks", "pays", "amount"], mode="replace")
+    prints_table = PartitionedUpsert(spark, f"{out}/prints", PRINT_COUNTS, ["user_id", "day", "value_prop", "position"], "day", ["copies"], mode="replace")
     dated = streams["prints"].where(day_of("day").isNotNull())
     run_until_drained(_print_groups(dated), f"{out}/checkpoint_prints", upsert_handler(prints_table))
     keyed = _events(streams).where(F.col("user_id").isNotNull() & F.col("value_prop").isNotNull() & F.col("day").isNotNull())
@@ -242,8 +244,8 @@ def stream_print_features(spark: SparkSession, base: str, out: str | None = None
 
 def stream_late_row_monitor(spark: SparkSession, base: str, out: str | None = None, lateness_days: int = 3) -> DataFrame:
     """Per micro-batch: prints seen, newest day so far, and prints dated more
-    than ``lateness_days`` before it.  The newest day is kept in the state
-    store as a global running maximum."""
+    than ``lateness_days`` before it.  The newest day is kept in a small text
+    file per micro-batch."""
     out = out or scratch_dir(spark, "stream_late_row_monitor")
     prints = table_stream(spark, base, "prints").select(day_of("day").alias("day"))
     report = f"{out}/report"
@@ -269,72 +271,57 @@ def stream_late_row_monitor(spark: SparkSession, base: str, out: str | None = No
 
 # ------------------------------------------------------------------ landing drops
 
-def _stage_handler(staging: str, then: Callable[[int], None]) -> Callable[[DataFrame, int], None]:
-    """Append each micro-batch to a staging table (idempotently, by epoch), then act."""
+def _stage(batch: DataFrame, epoch: int, staging: str) -> None:
+    """Add a micro-batch to the staging table; a repeated one replaces itself."""
+    (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("epoch").parquet(staging))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(staging))
-        then(epoch)
-
-    return handle
 
-
-def stream_bronze_ingest(spark: SparkSession, base: str, out: str | None = None, seal_after_seconds: int = 0) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Landing drops ingested into bronze as they stream in, once per drop.
 
-    Lines are staged per micro-batch; a drop is loaded once it is sealed,
-    i.e. a drop that landed more than ``seal_after_seconds`` later has been
-    seen, and when the stream is drained every staged drop is sealed.
-    Loading goes through the drop log of the incremental loader, so restarts
-    neither lose nor repeat drops.
+    Micro-batches are staged.  When all available lines are in, the drops
+    that are new or have grown are loaded through the log of the incremental
+    loader, so restarts and late files neither lose nor repeat lines.
     """
     out = out or scratch_dir(spark, "stream_bronze_ingest")
-    staging, bronze, log = f"{out}/staging", f"{out}/bronze", f"{out}/_loaded_drops"
-
-    def load_sealed(epoch: int) -> None:
-        staged = spark.read.parquet(staging).drop("epoch")
-        newest = staged.agg(F.max("landed_at")).first()[0]
-        sealed = staged.where(F.col("landed_at") < F.lit(newest) - F.expr(f"INTERVAL {seal_after_seconds} SECONDS"))
-        bronze_layer.ingest_incremental(spark, sealed, bronze, log)
-
-    run_until_drained(table_stream(spark, base, "landing_lines"), f"{out}/checkpoint", _stage_handler(staging, load_sealed), mode="append")
-    staged = spark.read.parquet(staging).drop("epoch")
-    bronze_layer.ingest_incremental(spark, staged, bronze, log)
+    staging, bronze = f"{out}/staging", f"{out}/bronze"
+    lines = table_stream(spark, base, "landing_lines")
+    run_until_drained(lines, f"{out}/checkpoint", lambda batch, epoch: _stage(batch, epoch, staging), mode="append")
+    staged = spark.read.schema(lines.schema).parquet(staging)
+    bronze_layer.ingest_incremental(spark, staged, bronze, f"{out}/_loaded_drops")
     return bronze_layer.file_report(spark, staged, bronze)
 
 
 def stream_landing_validation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Landing lines validated as they stream in; bad lines appended to quarantine.
+    """Landing lines validated as they stream in.
 
-    Each micro-batch is staged, then every staged feed line not yet
-    classified whose file header has arrived is checked; bad lines go to the
-    quarantine and good ones to the passed table, both written per epoch so
-    a replayed batch overwrites its own output.
+    Bad lines go to ``out/quarantine``, good ones to ``out/passed``.  Each
+    micro-batch is staged, and the arrival days that it has lines of are
+    checked anew and replaced in both tables.  Lines of a CSV file wait until
+    its header is there.
     """
     out = out or scratch_dir(spark, "stream_landing_validation")
     staging, quarantine, passed = f"{out}/staging", f"{out}/quarantine", f"{out}/passed"
-    key = ["batch_id", "source_file", "line_no"]
-
-    def classify(epoch: int) -> None:
-        staged = spark.read.parquet(staging).drop("epoch").where(F.col("source_file").isin(*landing.JSON_FEEDS, *landing.CSV_FEEDS))
-        done = None
-        for path in (quarantine, passed):
-            if storage.exists(spark, path):
-                seen = spark.read.parquet(path).select(*key)
-                done = seen if done is None else done.unionByName(seen)
-        todo = staged if done is None else staged.join(done, key, "left_anti")
+    lines = table_stream(spark, base, "landing_lines")
+    arrival = F.to_date("landed_at")
+
+    def classify(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
+        _stage(batch, epoch, staging)
+        days = [r[0] for r in batch.select(arrival).distinct().collect()]
+        batch.unpersist()
+        staged = spark.read.schema(lines.schema).parquet(staging).where(arrival.isin(days)).withColumn("arrival_day", arrival)
         headers = staged.where(F.col("line_no") == 1).select("batch_id", "source_file")
-        ready = todo.where(F.col("source_file").isin(*landing.JSON_FEEDS)).unionByName(
-            todo.where(F.col("source_file").isin(*landing.CSV_FEEDS)).join(headers, ["batch_id", "source_file"], "left_semi"))
-        context = staged.join(ready.select("batch_id", "source_file").distinct(), ["batch_id", "source_file"], "left_semi")
-        bad = landing.validation_failures(context).join(ready.select(*key), key, "left_semi")
-        for path, df in ((quarantine, bad), (passed, ready.join(bad.select(*key), key, "left_anti").select(*key))):
-            (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("epoch").parquet(path))
-
-    run_until_drained(table_stream(spark, base, "landing_lines"), f"{out}/checkpoint", _stage_handler(staging, classify), mode="append")
-    return spark.read.parquet(quarantine).select("batch_id", "source_file", "line_no", "reason", "line")
+        ready = staged.where(F.col("source_file").isin(*landing.JSON_FEEDS)).unionByName(
+            staged.where(F.col("source_file").isin(*landing.CSV_FEEDS)).join(headers, ["batch_id", "source_file"], "left_semi"))
+        bad = landing.validation_failures(ready)
+        key = ["batch_id", "source_file", "line_no"]
+        replace_partitions(bad.join(ready.select(*key, "arrival_day"), key), quarantine, ["arrival_day"])
+        replace_partitions(ready.join(bad.select(*key), key, "left_anti"), passed, ["arrival_day"])
+
+    run_until_drained(lines, f"{out}/checkpoint", classify, mode="append")
+    return read_own(spark, quarantine, f"{QUARANTINE}, arrival_day date").drop("arrival_day")
 
 
 # Reference statements (DuckDB) for the tests: the final state after every
