@@ -45,12 +45,12 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without copies: one row for each distinct text,
     that with the largest key.  Of rows that also repeat the key, any one stays."""
-    digest = free_name(docs, "digest")
-    keep = free_name(docs, "keep")
-    winners = groups(docs, key, text).select(F.col("digest").alias(digest), F.col("keep").alias(keep))
-    rows = docs.withColumn(digest, F.sha2(ascii_lower(whole(text)), 256))
-    same = (rows[digest] == winners[digest]) & rows[key].eqNullSafe(winners[keep])
-    return rows.join(winners, same, "left_semi").dropDuplicates([digest]).drop(digest)
+    digest, own = free_name(docs, "digest"), free_name(docs, "own_key")
+    named = F.coalesce(F.col(key).cast("string"), F.lit("none"))
+    winners = groups(docs, key, text).select(F.col("digest").alias(digest), F.coalesce(F.col("keep").cast("string"), F.lit("none")).alias(own))
+    rows = docs.withColumn(digest, F.sha2(ascii_lower(whole(text)), 256)).withColumn(own, named)
+    # Both steps deal the rows out by the same two columns, so the texts move once.
+    return rows.join(winners, [digest, own], "left_semi").dropDuplicates([digest, own]).select(*docs.columns)
 
 
 def documents_exact_copies(spark: SparkSession, base: str) -> DataFrame:

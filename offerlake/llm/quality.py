@@ -23,7 +23,7 @@ Rule = Callable[[Column, Column], Column]
 
 SYMBOLS = "[#*$%&|<>]"
 #: Texts read to estimate costs and selectivities.  They decide the order of the rules, never a verdict.
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS = 500
 
 
 def repeated_words(w: Column) -> Column:
@@ -109,7 +109,8 @@ MEASURED_RULES: dict[str, Rule] = {
 
 def ordered(docs: DataFrame, rules: Mapping[str, Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of ``rules``, by rejections per second of work on a sample."""
-    sample = docs.limit(sample_rows).persist()
+    # ``head`` reads no more partitions than it needs.
+    sample = docs.sparkSession.createDataFrame(docs.head(sample_rows), docs.schema).persist()
     try:
         sample.count()
 
