@@ -58,7 +58,7 @@ KNOWN = (
 
 def canonical(text: Column) -> Column:
     """The text without case, copyright lines, punctuation, white space runs and spelling variants."""
-    no_notice = F.regexp_replace(ascii_lower(text), r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*$|all rights reserved\.?", " ")
+    no_notice = F.regexp_replace(ascii_lower(text), r"(?m)^[^\p{L}\n]*(?:copyright(?=[^\n]*(?:\(c\)|©|[0-9]{4}))|\(c\)|©)[^\n]*$|all rights reserved\.?", " ")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(no_notice, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     return F.trim(reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), SPELLINGS.items(), plain))
 
