@@ -29,15 +29,15 @@ def test_heavy_users(spark, sf):
         assert abs(est - exact[u]) <= 0.001 * n
 
 
-def test_heavy_hitters_small_capacity_bound(spark):
-    """With a tiny summary the under-count stays within N / (capacity + 1)."""
-    rows = [(i % 7 if i % 3 else 1,) for i in range(5000)]
+def test_heavy_hitters_stay_within_the_slack(spark):
+    """Nulls count towards the total but are never reported."""
+    rows = [(None if i % 11 == 0 else i % 7 if i % 3 else 1,) for i in range(5000)]
     df = spark.createDataFrame(rows, "k long").repartition(4)
     exact = Counter(r[0] for r in rows)
-    got = {r.k: r.est for r in heavy_hitters(df, "k", share=0.1, slack=0.05, capacity=3).collect()}
-    assert 1 in got
+    got = {r.k: r.est for r in heavy_hitters(df, "k", share=0.1, slack=0.05).collect()}
+    assert {k for k, n in exact.items() if k is not None and n >= 0.1 * len(rows)} <= set(got)
     for k, est in got.items():
-        assert exact[k] - est <= len(rows) / 4 and est <= exact[k]
+        assert k is not None and exact[k] >= 0.05 * len(rows) and abs(exact[k] - est) <= 0.05 * len(rows)
 
 
 def test_distinct_users_error(spark, sf_mid):

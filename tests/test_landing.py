@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import csv
 import json
+import datetime as dt
 import uuid
 from collections import Counter, defaultdict
 
@@ -144,8 +145,8 @@ def test_incremental_equals_batch_and_reruns_are_noops(spark, sf_small):
     batch_dir = scratch_dir(spark, "bronze-batch")
     bronze.ingest(spark, lines, batch_dir)
     inc = scratch_dir(spark, "bronze-inc")
-    first = bronze.ingest_incremental(spark, lines, f"{inc}/bronze", f"{inc}/log", step=2)
-    again = bronze.ingest_incremental(spark, lines, f"{inc}/bronze", f"{inc}/log", step=2)
+    first = bronze.ingest_incremental(spark, lines, f"{inc}/bronze", f"{inc}/log")
+    again = bronze.ingest_incremental(spark, lines, f"{inc}/bronze", f"{inc}/log")
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     assert first.count() == lines.select("batch_id").distinct().count()
     cols = [c for c in bronze.BRONZE_COLUMNS]
@@ -155,25 +156,25 @@ def test_incremental_equals_batch_and_reruns_are_noops(spark, sf_small):
 
 
 def test_incremental_resumes_after_a_lost_log_entry(spark, sf_small):
-    """A stop between the bronze write and the log append reloads that step
-    only, replacing its partitions instead of duplicating them."""
+    """A stop between the bronze write and the log append reloads the days of
+    the missing drops, replacing their rows instead of duplicating them."""
     lines = landing.read_lines(spark, sf_small)
     inc = scratch_dir(spark, "bronze-resume")
-    bronze.ingest_incremental(spark, lines, f"{inc}/bronze", f"{inc}/log", step=2)
+    bronze.ingest_incremental(spark, lines, f"{inc}/bronze", f"{inc}/log")
     full = spark.read.parquet(f"{inc}/bronze").count()
     log = spark.read.parquet(f"{inc}/log")
     keep = log.orderBy("landed_at", "batch_id").limit(2)
     trimmed = f"{inc}/log-trimmed-{uuid.uuid4().hex[:6]}"
     keep.write.parquet(trimmed)
-    bronze.ingest_incremental(spark, lines, f"{inc}/bronze", trimmed, step=2)
+    bronze.ingest_incremental(spark, lines, f"{inc}/bronze", trimmed)
     assert spark.read.parquet(f"{inc}/bronze").count() == full
 
 
 def test_merge_equals_one_shot_aggregate(spark, sf_small):
     lines = landing.read_lines(spark, sf_small)
     root = scratch_dir(spark, "merge-test")
-    merged = merge.merge_drops(spark, lines, root, step=2)
-    again = merge.merge_drops(spark, lines, root, step=2)
+    merged = merge.merge_drops(spark, lines, root)
+    again = merge.merge_drops(spark, lines, root)
     files = landing_src.discover(lines)
     skip = landing_src.drops(files).where("collision").select("batch_id").unionByName(landing_src.redelivered(lines).select("batch_id"))
     once = merge.drop_delta(lines.join(skip, "batch_id", "left_anti"))
@@ -188,13 +189,13 @@ def test_merge_finishes_a_staged_step_once(spark, sf_small):
     and the staged drops are not merged a second time."""
     lines = landing.read_lines(spark, sf_small)
     root = scratch_dir(spark, "merge-crash")
-    table = merge.PartitionedUpsert(spark, root, merge.KEYS, "day", merge.MEASURES, mode="add")
+    table = merge.PartitionedUpsert(spark, root, merge.ACTIVITY, merge.KEYS, "day", merge.MEASURES, mode="add")
     eligible = landing_src.drops(landing_src.discover(lines)).where("NOT collision")
     eligible = eligible.join(landing_src.redelivered(lines).select("batch_id"), "batch_id", "left_anti")
     first = [r.batch_id for r in eligible.orderBy("landed_at", "batch_id").limit(1).collect()]
     table.stage(merge.drop_delta(lines.where(lines.batch_id.isin(first))), first)
-    resumed = merge.merge_drops(spark, lines, root, step=2)
-    clean = merge.merge_drops(spark, lines, scratch_dir(spark, "merge-clean"), step=2)
+    resumed = merge.merge_drops(spark, lines, root)
+    clean = merge.merge_drops(spark, lines, scratch_dir(spark, "merge-clean"))
     assert resumed.exceptAll(clean).count() == 0 and clean.exceptAll(resumed).count() == 0
 
 
@@ -203,3 +204,44 @@ def test_conformed_prints_skip_redelivered_and_bad(spark, odd):
     skipped = {r[0] for r in brute_redelivered("odd")}
     assert not skipped & {r.batch_id for r in rows}
     assert len({(r.batch_id, r.line_no) for r in rows}) == len(rows)
+
+
+def _line(batch, name, n, text, day=1):
+    return (batch, dt.datetime(2020, 11, day, 12), name, n, text)
+
+
+def _lines(spark, *rows):
+    return spark.createDataFrame(rows, "batch_id long, landed_at timestamp_ntz, source_file string, line_no long, line string")
+
+
+def test_text_after_the_object_is_not_json(spark):
+    # Deliberately corrupted lines, made up for the test.
+    bad = ['{"user_id":1} trailing', '{"user_id":1}{"user_id":2}', '{"user_id":1},{"user_id":2}', '{"user_id":1},"end"', '{"user_id":1}]', "[1]", "{"]
+    good = ['{"user_id":1}', ' {"user_id":1} \r', "{}"]
+    rows = [_line(1, "prints.json", i, text) for i, text in enumerate([*bad, *good])]
+    found = landing_src.validation_failures(_lines(spark, *rows)).collect()
+    assert sorted((r.line_no, r.reason) for r in found) == [(i, "not_json") for i in range(len(bad))]
+
+
+def test_loaders_survive_drops_that_add_nothing(spark):
+    """First only a rejected drop and one without feeds, then a normal one."""
+    twins = [_line(1, "pays.csv", 1, "pay_date,total,user_id,value_prop"), _line(1, "pays.json", 1, "{}")]
+    notes = [_line(2, "notes.txt", 1, "hello", day=2)]
+    normal = [_line(3, "prints.json", 1, '{"day":"2020-11-01","event_data":{"position":0,"value_prop":"x"},"user_id":1}', day=3)]
+    root = scratch_dir(spark, "nothing-added")
+    first, both = _lines(spark, *twins, *notes), _lines(spark, *twins, *notes, *normal)
+    assert {r.rows_written for r in bronze.ingest(spark, first, f"{root}/batch").collect()} == {0}
+    for lines, rows in ((first, 0), (first, 0), (both, 1)):
+        log = bronze.ingest_incremental(spark, lines, f"{root}/bronze", f"{root}/log")
+        assert sum(r.rows_written for r in log.collect()) == rows
+        assert merge.merge_drops(spark, lines, f"{root}/activity").count() == rows
+
+
+def test_late_lines_that_reveal_a_collision_remove_the_drop(spark):
+    root = scratch_dir(spark, "late-collision")
+    early = _line(1, "prints.json", 1, '{"user_id":1}')
+    bronze.ingest_incremental(spark, _lines(spark, early), f"{root}/bronze", f"{root}/log")
+    assert bronze.feeds_from_bronze(spark, f"{root}/bronze").prints.count() == 1
+    log = bronze.ingest_incremental(spark, _lines(spark, early, _line(1, "prints.csv", 1, "a,b")), f"{root}/bronze", f"{root}/log").collect()
+    assert [(r.status, r.rows_written) for r in log] == [("rejected_collision", 0)]
+    assert bronze.feeds_from_bronze(spark, f"{root}/bronze").prints.count() == 0

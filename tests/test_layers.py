@@ -66,3 +66,25 @@ def test_gold_reads_back_exactly(spark, sf_small):
         a = sorted(map(str, df.collect()))
         b = sorted(map(str, back[name].select(*df.columns).collect()))
         assert a == b, name
+
+
+def test_an_overwrite_leaves_only_the_new_partitions(spark):
+    """Also when the session overwrites partitions dynamically."""
+    from offerlake.session import scratch_dir
+    from offerlake.sources.sinks import write_table
+
+    path = scratch_dir(spark, "overwrite")
+    write_table(spark.range(6).selectExpr("id", "id % 3 AS part"), path, partition_by=["part"])
+    write_table(spark.range(2).selectExpr("id", "0 AS part"), path, partition_by=["part"])
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_an_empty_origin_writes_nothing(spark):
+    from offerlake.plans.layers import run_layer
+    from offerlake.session import scratch_dir
+    from offerlake.sources import storage
+
+    for layer in ("bronze", "silver", "gold"):
+        target = scratch_dir(spark, "from-nothing")
+        assert run_layer(spark, layer, scratch_dir(spark, "nothing"), target).count() == 0
+        assert not storage.exists(spark, target)

@@ -115,3 +115,34 @@ def test_stream_validation_restart_between_files(spark, odd):
     lines.where(~early).coalesce(1).write.mode("append").parquet(f"{base}/landing_lines")
     final = jobs.stream_landing_validation(spark, base, out)
     assert same_rows(final, landing.landing_validation(spark, odd))
+
+
+def _in_three_files(spark, df, base, name, runs):
+    """Deal rows into three files at random; run after each."""
+    from pyspark.sql import functions as F
+
+    parts = df.withColumn("part", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(3))).persist()
+    for i in range(3):
+        parts.where(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(f"{base}/{name}")
+        result = runs()
+    return result
+
+
+def test_stream_bronze_takes_lines_of_a_drop_in_any_file(spark, sf_small):
+    base, out = scratch_dir(spark, "bronze-any"), scratch_dir(spark, "bronze-any-out")
+    lines = spark.read.parquet(f"{sf_small}/landing_lines.parquet")
+    final = _in_three_files(spark, lines, base, "landing_lines", lambda: jobs.stream_bronze_ingest(spark, base, out))
+    assert same_rows(final, bronze.ingest(spark, lines, scratch_dir(spark, "bronze-any-batch")))
+
+
+def test_stream_print_clicked_keeps_undated_prints(spark):
+    base, out = scratch_dir(spark, "clicked-null"), scratch_dir(spark, "clicked-null-out")
+    shape = "day string, event_data struct<position: bigint, value_prop: string>, user_id bigint"
+    prints = [(None, (0, "x"), 1), ("2020-11-30", (0, "x"), 1)]
+    spark.createDataFrame(prints[1:], shape).write.parquet(f"{base}/taps")
+    for rows in (prints, [(None, (1, "y"), 2), ("2020-11-30", (0, "z"), 2)]):
+        spark.createDataFrame(rows, shape).coalesce(1).write.mode("append").parquet(f"{base}/prints")
+        if rows is prints:
+            spark.createDataFrame([], "pay_date string, total decimal(18,2), user_id bigint, value_prop string").write.parquet(f"{base}/pays")
+        result = jobs.stream_print_clicked(spark, base, out)
+    assert result.count() == 4 and result.where("clicked = 1").count() == 1
