@@ -35,7 +35,9 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 
 #: Pieces remembered by a task; beyond it the memory starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
+#: Token ids decoded at once, unless one text has more; each takes some 100 bytes meanwhile.
+DECODED_IDS = 500_000
 
 NO_PAIR = np.iinfo(np.int64).max
 
@@ -229,7 +231,7 @@ def decode(rows: DataFrame, merges: Merges, ids: str = "ids", into: str = "decod
         starts = np.cumsum(lengths) - lengths
         for batch in batches:
             lists = batch.column(batch.schema.names.index(ids)).fill_null([])
-            for a, b in slices(pa.compute.list_value_length(lists).to_pylist()):
+            for a, b in slices(pa.compute.list_value_length(lists).to_pylist(), DECODED_IDS):
                 own = lists.slice(a, b - a)
                 of = place[own.flatten().to_numpy(zero_copy_only=False)]
                 data, at = gathered(text, starts[of], lengths[of])

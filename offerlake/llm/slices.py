@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from offerlake.llm.text import whole
 
 #: Bytes of text handled at once, unless one text is longer.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def slices(lengths: list[int], most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
