@@ -34,8 +34,10 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 #: Cuts at white space only, so that a piece's words don't depend on its neighbours.
 _PIECES = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 
+#: Bytes of text encoded at once, unless one text is longer.
+ENCODED_BYTES = 1_000_000
 #: Pieces remembered by a task; beyond it the memory starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Token ids decoded at once, unless one text has more; each takes some 100 bytes meanwhile.
 DECODED_IDS = 500_000
 
@@ -210,7 +212,7 @@ def encode(docs: DataFrame, merges: Merges, text: str = "text", into: str = "ids
 
         return ids_of
 
-    return map_texts(docs, text, into, T.ArrayType(T.IntegerType()), prepare)
+    return map_texts(docs, text, into, T.ArrayType(T.IntegerType()), prepare, ENCODED_BYTES)
 
 
 def decode(rows: DataFrame, merges: Merges, ids: str = "ids", into: str = "decoded") -> DataFrame:

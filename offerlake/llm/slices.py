@@ -31,12 +31,12 @@ def with_column(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.Record
     return pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
 
 
-def map_texts(docs: DataFrame, text: str, into: str, kind: T.DataType, prepare: Callable[[], Callable[[list[str]], pa.Array]]) -> DataFrame:
+def map_texts(docs: DataFrame, text: str, into: str, kind: T.DataType, prepare: Callable[[], Callable[[list[str]], pa.Array]], most: int = SLICE_BYTES) -> DataFrame:
     """Add column ``into`` of type ``kind``, computed from column ``text``.
 
     ``prepare`` is called once in each task and returns the function from a
-    list of texts to their results.  Null counts as the empty text.  A column
-    that already has the name ``into`` is replaced.
+    list of texts to their results, for ``most`` bytes at once.  Null counts as
+    the empty text.  A column that already has the name ``into`` is replaced.
     """
     kept = docs.drop(into)
 
@@ -45,7 +45,7 @@ def map_texts(docs: DataFrame, text: str, into: str, kind: T.DataType, prepare:
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             rest = batch.select(batch.schema.names[:-1])
-            for a, b in slices(pa.compute.binary_length(texts).to_pylist()):
+            for a, b in slices(pa.compute.binary_length(texts).to_pylist(), most):
                 yield with_column(rest.slice(a, b - a), into, results(texts.slice(a, b - a).to_pylist()))
 
     return kept.withColumn(into, whole(docs[text])).mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(into, kind)]))
