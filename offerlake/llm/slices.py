@@ -9,8 +9,6 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from offerlake.llm.text import whole
-
 #: Bytes of text handled at once, unless one text is longer.
 SLICE_BYTES = 4_000_000
 
@@ -38,14 +36,15 @@ def map_texts(docs: DataFrame, text: str, into: str, kind: T.DataType, prepare:
     list of texts to their results, for ``most`` bytes at once.  Null counts as
     the empty text.  A column that already has the name ``into`` is replaced.
     """
-    kept = docs.drop(into)
+    names = [name.lower() for name in docs.columns]
+    at = names.index(text.lower())
+    kept = [i for i, name in enumerate(names) if name != into.lower()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = prepare()
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            rest = batch.select(batch.schema.names[:-1])
+            texts, rest = batch.column(at).fill_null(""), batch.select(kept)
             for a, b in slices(pa.compute.binary_length(texts).to_pylist(), most):
                 yield with_column(rest.slice(a, b - a), into, results(texts.slice(a, b - a).to_pylist()))
 
-    return kept.withColumn(into, whole(docs[text])).mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(into, kind)]))
+    return docs.mapInArrow(run, T.StructType([*(docs.schema.fields[i] for i in kept), T.StructField(into, kind)]))
