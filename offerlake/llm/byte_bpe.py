@@ -35,9 +35,9 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 
 #: Bytes of text encoded at once, unless one text is longer.
-ENCODED_BYTES = 1_000_000
+ENCODED_BYTES = 2_000_000
 #: Pieces remembered by a task; beyond it the memory starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Token ids decoded at once, unless one text has more; each takes some 100 bytes meanwhile.
 DECODED_IDS = 500_000
 
