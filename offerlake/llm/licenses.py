@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from offerlake.llm.text import ascii_lower, let, whole
 from offerlake.sources.feeds import read_table
 
-#: Every known text has this, whatever its case; texts without it can't match.
-MARK = "[Ll][Ii][Cc][Ee][Nn]"
-
 #: Spellings that count as equal; the first becomes the second.
 SPELLINGS = {
     "licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "organisation": "organization", "authorisation": "authorization",
@@ -74,21 +71,22 @@ def find_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     its whole text; the licence is null there unless that is a known text.
     Each line that is a known text by itself adds a row with its number.
     ``known`` has columns ``license`` and ``text``; of texts whose canonical
-    forms are equal, the first licence by name counts.  Repeated rows match
-    one by one.
+    forms are equal, the first licence by name counts, and texts without
+    letters or digits match nothing.  The digests of ``known`` are sent to
+    every task.  Repeated rows match one by one.
     """
-    digests = known.where(F.col("text").rlike(MARK)).select("license", digest(F.col("text")).alias("digest")).groupBy("digest").agg(F.min("license").alias("license"))
+    forms = known.select("license", canonical(F.col("text")).alias("form")).where("form != ''")
+    digests = forms.groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("license").alias("license"))
 
     def parts(t: Column) -> Column:
         lines = F.transform(F.split(t, "\n"), lambda x, i: F.struct((i + 1).alias("line"), x.alias("text")))
-        marked = F.filter(lines, lambda x: x["text"].rlike(MARK))
-        both = F.concat(F.array(F.struct(F.lit(0).alias("line"), t.alias("text"))), F.when(F.size(lines) > 1, marked).otherwise(F.slice(marked, F.lit(1), F.lit(0))))
+        filled = F.filter(lines, lambda x: F.trim(x["text"]) != "")
+        both = F.concat(F.array(F.struct(F.lit(0).alias("line"), t.alias("text"))), F.when(F.size(lines) > 1, filled).otherwise(F.slice(filled, F.lit(1), F.lit(0))))
         return F.transform(both, lambda x: F.struct(x["line"].alias("line"), digest(x["text"]).alias("digest")))
 
-    found = let(whole(text), lambda t: F.when(t.rlike(MARK), parts(t)))
-    rows = docs.select(F.col(key), F.explode_outer(found).alias("part")).select(key, "part.*")
-    matched = rows.join(digests, "digest", "left")
-    return matched.select(key, F.coalesce("line", F.lit(0)).alias("line"), "license").where("license IS NOT NULL OR line = 0")
+    rows = docs.select(F.col(key), F.explode(let(whole(text), parts)).alias("part")).select(key, "part.*")
+    matched = rows.join(F.broadcast(digests), "digest", "left")
+    return matched.select(key, "line", "license").where("license IS NOT NULL OR line = 0")
 
 
 def documents_licenses(spark: SparkSession, base: str) -> DataFrame:

@@ -47,7 +47,13 @@ def test_licenses(spark, texts):
     known = spark.createDataFrame(licenses.KNOWN, "license string, text string")
     found = sorted((r.doc_id, r.line, r.license or "") for r in licenses.find_licenses(texts(*rows), known).collect())
     assert found == [(1, 0, "MIT"), (2, 0, ""), (2, 2, "MIT"), (3, 0, ""), (4, 0, ""), (4, 0, "")]
-    assert all(re.search(licenses.MARK, text) for _, text in licenses.KNOWN)
+
+
+def test_own_known_texts_need_no_certain_word(spark, texts):
+    known = spark.createDataFrame([("Own", "Use it as you like."), ("None", "(c) 2020"), ("None", "")], "license string, text string")
+    rows = [(1, "use it as you like"), (2, "A text.\n\nUse it as you like!"), (3, ""), (4, "***")]
+    found = sorted((r.doc_id, r.line, r.license or "") for r in licenses.find_licenses(texts(*rows), known).collect())
+    assert found == [(1, 0, "Own"), (2, 0, ""), (2, 3, "Own"), (3, 0, ""), (4, 0, "")]
 
 
 def _measures(text):
