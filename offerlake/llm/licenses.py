@@ -9,7 +9,9 @@ its lines, as notices such as "Released under the MIT License." stand alone.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,20 +26,26 @@ SPELLINGS = {
     "copyright owner": "copyright holder", "https": "http", "merchantibility": "merchantability", "wilful": "willful", "whilst": "while",
 }
 
-_MIT_BODY = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-_ISC_BODY = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 _APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licence and text of each full licence in ``license_texts.jsonl``.
+
+    A line there has the terms (``text``), the title lines that may stand
+    before them (``heads``) and the appendices that may follow (``tails``).
+    An empty one means that the terms also occur without.
+    """
+    lines = resources.files("offerlake.llm").joinpath("license_texts.jsonl").read_text("utf-8").splitlines()
+    entries = map(json.loads, lines)
+    return [(e["license"], "\n".join((head, e["text"], tail))) for e in entries for head in e["heads"] for tail in e["tails"]]
+
+
 #: Known texts by licence.
 KNOWN = (
-    ("MIT", "MIT License\n" + _MIT_BODY),
-    ("MIT", "The MIT License (MIT)\n" + _MIT_BODY),
-    ("ISC", "ISC License\n" + _ISC_BODY),
+    *full_texts(),
     ("Apache-2.0", _APACHE_NOTICE),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -57,7 +65,8 @@ def canonical(text: Column) -> Column:
     """The text without case, copyright lines, punctuation, white space runs and spelling variants."""
     no_notice = F.regexp_replace(ascii_lower(text), r"(?m)^[^\p{L}\n]*(?:copyright(?=[^\n]*(?:\(c\)|©|[0-9]{4}))|\(c\)|©)[^\n]*$|all rights reserved\.?", " ")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(no_notice, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
-    return F.trim(reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), SPELLINGS.items(), plain))
+    spelled = reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), SPELLINGS.items(), plain)
+    return F.trim(F.regexp_replace(spelled, "neither the name of .{1,200}? nor the names of", "neither the name of the copyright holder nor the names of"))
 
 
 def digest(text: Column) -> Column:

@@ -49,6 +49,18 @@ def test_licenses(spark, texts):
     assert found == [(1, 0, "MIT"), (2, 0, ""), (2, 2, "MIT"), (3, 0, ""), (4, 0, ""), (4, 0, "")]
 
 
+def test_full_licenses_with_and_without_title(spark, texts):
+    known = spark.createDataFrame(licenses.KNOWN, "license string, text string")
+    full = dict(reversed(licenses.full_texts()))
+    assert full.keys() >= {"MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"}
+    mit = full["MIT"].strip().split("\n", 1)[1]
+    bsd = full["BSD-3-Clause"].replace("name of the copyright holder", "name of Example Works, Inc.")
+    gpl = "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc.\n" + next(t for n, t in licenses.full_texts() if n == "GPL-3.0")
+    rows = [("MIT", mit), ("MIT", "The MIT License\n" + mit), ("BSD-3-Clause", "Copyright 2020 Example Works\n" + bsd), ("GPL-3.0", gpl), *full.items()]
+    found = licenses.find_licenses(texts(*[(i, t) for i, (_, t) in enumerate(rows)]), known).where("line = 0").collect()
+    assert {r.doc_id: r.license for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_own_known_texts_need_no_certain_word(spark, texts):
     known = spark.createDataFrame([("Own", "Use it as you like."), ("None", "(c) 2020"), ("None", "")], "license string, text string")
     rows = [(1, "use it as you like"), (2, "A text.\n\nUse it as you like!"), (3, ""), (4, "***")]
