@@ -29,12 +29,13 @@ from offerlake.llm.slices import map_texts
 from offerlake.llm.text import stored
 from offerlake.sources.feeds import read_table
 
-#: Texts are linked when 100 * shared shingles >= SIMILARITY * all shingles of both.
+#: Texts are linked when 100 * shared shingles >= similarity * all shingles of both.
 SIMILARITY = 85
 SHINGLE_WORDS = 5
 
-#: Two texts at the threshold share no band with a probability of 4 in 10 million.
-BUCKET_BITS, BANDS, BAND_REGISTERS = 7, 25, 5
+#: Two texts at the threshold share no band with this probability at most.
+MOST_MISSED = 1e-6
+BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 
@@ -88,10 +89,18 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return ((64 - exponent).clip(0, 63).astype(np.uint16) << MANTISSA_BITS) | mantissa
 
 
-def bands(registers: np.ndarray) -> np.ndarray:
+def band_registers(similarity: int) -> int:
+    """Registers of a band: as many as find texts of that similarity, in percent, surely enough."""
+    fitting = [n for n in range(1, BUCKETS + 1) if (1 - (similarity / 100) ** n) ** (BUCKETS // n) <= MOST_MISSED]
+    return max(fitting, default=1)
+
+
+def bands(registers: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
     """A hash for each band of each row of registers."""
-    cut = registers[:, : BANDS * BAND_REGISTERS].reshape(-1, BANDS, BAND_REGISTERS).astype(np.uint64)
-    return _chained([cut[:, :, i] for i in range(BAND_REGISTERS)]).view(np.int64)
+    length = band_registers(similarity)
+    n = BUCKETS // length
+    cut = registers[:, : n * length].reshape(-1, n, length).astype(np.uint64)
+    return _chained([cut[:, :, i] for i in range(length)]).view(np.int64)
 
 
 def estimated_similarity(registers: np.ndarray, one: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
@@ -102,7 +111,7 @@ def estimated_similarity(registers: np.ndarray, one: np.ndarray, sizes: np.ndarr
     return ((registers == one).sum(1) - by_chance) / BUCKETS
 
 
-def linked_groups(sets: list[np.ndarray], blocks: np.ndarray | None = None) -> np.ndarray:
+def linked_groups(sets: list[np.ndarray], blocks: np.ndarray | None = None, similarity: int = SIMILARITY) -> np.ndarray:
     """For each set, the number of the first set of its group.
 
     Groups are the connected components of the links.  With ``blocks``, only
@@ -116,18 +125,19 @@ def linked_groups(sets: list[np.ndarray], blocks: np.ndarray | None = None) -> n
     starts = ends - sizes
     # A set whose shingles mostly occur in no other one can't have a link.
     shared = np.add.reduceat((np.bincount(codes) > 1)[codes].astype(np.int64), starts)
-    able = 100 * shared >= SIMILARITY * sizes
+    able = 100 * shared >= similarity * sizes
     registers = np.stack([sketch(s) for s in sets])
     # Five standard errors below the threshold, by the number of buckets that a set fills.
     filled = BUCKETS * -np.expm1(-sizes / BUCKETS)
-    least = SIMILARITY / 100 - 5 * np.sqrt(0.1275 / filled)
+    share = similarity / 100
+    least = share - 5 * np.sqrt(share * (1 - share) / filled)
     mark = np.zeros(codes.max() + 1, bool)
     for i in np.flatnonzero(able):
         other = able & (group != group[i])
         other[: i + 1] = False
         if blocks is not None:
             other &= blocks != blocks[i]
-        other = np.flatnonzero(other & (100 * np.minimum(sizes, sizes[i]) >= SIMILARITY * np.maximum(sizes, sizes[i])))
+        other = np.flatnonzero(other & (100 * np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i])))
         other = other[estimated_similarity(registers[other], registers[i], sizes[other], sizes[i]) >= np.minimum(least[other], least[i])]
         if not len(other):
             continue
@@ -135,21 +145,21 @@ def linked_groups(sets: list[np.ndarray], blocks: np.ndarray | None = None) -> n
         for j in other:
             if group[j] != group[i]:
                 common = np.count_nonzero(mark[codes[starts[j] : ends[j]]])
-                if 100 * common >= SIMILARITY * (sizes[i] + sizes[j] - common):
+                if 100 * common >= similarity * (sizes[i] + sizes[j] - common):
                     low, high = sorted((group[i], group[j]))
                     group[group == high] = low
         mark[codes[starts[i] : ends[i]]] = False
     return group
 
 
-def _sketched(docs: DataFrame, key: str, text: str) -> DataFrame:
+def _sketched(docs: DataFrame, key: str, text: str, similarity: int) -> DataFrame:
     """Each row's key, number of shingles, digest of its set and bands."""
 
     def prepare() -> Callable[[list[str]], pa.Array]:
         def rows(texts: list[str]) -> pa.Array:
             sets = [shingles(t) for t in texts]
             own = [s for s in sets if len(s)]
-            found = iter(bands(np.stack([sketch(s) for s in own])).tolist() if own else [])
+            found = iter(bands(np.stack([sketch(s) for s in own]), similarity).tolist() if own else [])
             return pa.array([{"n": len(s), "content": xxhash.xxh3_128_digest(s.tobytes()), "bands": next(found) if len(s) else []} for s in sets], kind_arrow)
 
         return rows
@@ -179,21 +189,21 @@ def _blocked(members: DataFrame) -> DataFrame:
     return other.select("id", "family", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
 
 
-def _links(texts: DataFrame) -> DataFrame:
+def _links(texts: DataFrame, similarity: int) -> DataFrame:
     """Confirmed links ``a`` and ``b``: enough to hold each group together."""
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
         ids = rows["id"].to_numpy()
         blocks = rows["block"].to_numpy()
-        group = linked_groups([shingles(t) for t in rows["text"].to_pylist()], blocks if blocks.min() != blocks.max() else None)
+        group = linked_groups([shingles(t) for t in rows["text"].to_pylist()], blocks if blocks.min() != blocks.max() else None, similarity)
         tied = np.flatnonzero(group != np.arange(len(group)))
         return pa.table({"a": pa.array(ids[tied], pa.int64()), "b": pa.array(ids[group[tied]], pa.int64())})
 
     return texts.groupBy("family", "first", "second").applyInArrow(compare, "a long, b long")
 
 
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """Each row's key with ``n_shingles``, ``component_id`` (least key of its
     group of near copies, its own if it has none) and ``kept``: whether it is
     that one.
@@ -201,24 +211,25 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     Keys are whole numbers that name documents: rows that repeat a key count
     as one document.  Rows without a key take part in no link, but belong to
     the group of a row with the same shingles.  Null, empty and blank texts
-    have no shingles and link with nothing.
+    have no shingles and link with nothing.  ``similarity`` is the least
+    percentage of shared shingles that links two texts.
     """
-    rows = stored(_sketched(docs, key, text), "sketches")
+    rows = stored(_sketched(docs, key, text, similarity), "sketches")
     sets = rows.where("n > 0 AND id IS NOT NULL").groupBy("content", "bands", "n").agg(F.min("id").alias("id"))
     members = stored(_families(sets).join(sets.select("id", "n"), "id").dropDuplicates(["id"]), "families")
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     # The members grow with the table, so they are never broadcast.
-    found = components(_links(_blocked(members).hint("merge").join(texts, "id")))
+    found = components(_links(_blocked(members).hint("merge").join(texts, "id"), similarity))
     least = sets.select("content", "id").join(found.withColumnRenamed("node", "id"), "id", "left").select("content", F.coalesce("component", "id").alias("of_set"))
     own = F.when(F.col("n") > 0, F.col("of_set"))
     joined = rows.select("id", "n", "content").join(least, "content", "left").withColumn("component_id", F.coalesce(own, F.col("id")))
     return joined.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near copies, that with the
     least key.  Rows without a key stay."""
-    dropped = near_copies(docs, key, text).where("NOT kept").select(key).hint("merge")
+    dropped = near_copies(docs, key, text, similarity).where("NOT kept").select(key).hint("merge")
     return docs.join(dropped, key, "left_anti").select(*docs.columns)
 
 

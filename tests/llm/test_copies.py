@@ -5,6 +5,7 @@ import random
 import string
 from collections import defaultdict
 
+import corpus_pipeline
 from offerlake.llm import exact_copies, near_copies
 from offerlake.llm.components import components
 
@@ -28,7 +29,7 @@ def test_exact_copies_without_keys_or_rows(texts):
     assert exact_copies.mark_copies(texts()).count() == 0
 
 
-def _brute_force(rows):
+def _brute_force(rows, similarity=85):
     sets = {}
     for i, t in rows:
         words = (t or "").encode().lower().split()
@@ -42,7 +43,7 @@ def _brute_force(rows):
     for a in sets:
         for b in sets:
             shared = len(sets[a] & sets[b])
-            if a < b and shared and 100 * shared >= 85 * len(sets[a] | sets[b]):
+            if a < b and shared and 100 * shared >= similarity * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     return {i: (len(s), find(i)) for i, s in sets.items()}
@@ -75,6 +76,20 @@ def test_near_copies_match_brute_force(texts, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {c for _, c in expected.values()}
 
 
+def test_similarity_of_near_copies_can_be_chosen(spark, texts):
+    rng = random.Random(6)
+    rows = []
+    for k in range(60):  # pairs that share 81 to 84 of 100 sequences, and some fewer
+        words = [f"w{k}x{i}" for i in range(rng.randrange(100, 300))]
+        cut = round(len(words) * rng.uniform(0.77, 0.845))
+        rows += [" ".join(words), " ".join(words[:cut])]
+    rows = list(enumerate(rows))
+    expected = _brute_force(rows, 80)
+    assert 60 < len({c for _, c in expected.values()}) < 120 == len({c for _, c in _brute_force(rows).values()})
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copies(texts(*rows), similarity=80).collect()} == expected
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, texts(*rows), "").collect()} == {c for _, c in expected.values()}
+
+
 def test_near_copies_of_odd_tables(texts):
     assert near_copies.near_copies(texts()).count() == 0
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f")]
