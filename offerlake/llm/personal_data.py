@@ -4,7 +4,8 @@ Each kind has a pattern that proposes spans.  Validators then confirm them:
 every part of an IP address is at most 255, card numbers pass the Luhn test,
 bank accounts (IBAN) pass the mod-97 test and phone numbers have 10 to 15
 digits.  Every confirmed span gets a score: a base value per kind, raised
-when a word that goes with the kind stands shortly before it.  Kinds whose
+when a word that goes with the kind stands shortly before it or before the
+list that it is in.  Kinds whose
 shape alone proves little (keys, social security numbers) are reported only
 with such a word.
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from offerlake.llm.text import let, whole
 from offerlake.sources.feeds import read_table
 
-#: Characters before a span in which a context word counts.
+#: Characters before a span in which a context word counts, and most characters between items of a list.
 CONTEXT_CHARS = 40
 #: Added to the score of a span with a context word.
 CONTEXT_BONUS = 0.4
@@ -151,13 +152,24 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
 
         def with_ends(p: Column) -> Column:
             ends = _running_total(F.transform(p, lambda x: F.length(x["m"]) + F.length(x["b"])))
-            return F.zip_with(p, ends, span)
+            return F.zip_with(F.zip_with(p, in_context(p), lambda x, c: F.struct(x["m"].alias("m"), c.alias("near"))), ends, span)
 
         return F.filter(let(pairs, with_ends), lambda s: s.isNotNull())
 
+    def in_context(pairs: Column) -> Column:
+        """For each match, whether a context word is before it or before the list that it continues."""
+
+        def mark(pair: Column) -> Column:
+            own = F.right(pair["b"], F.lit(CONTEXT_CHARS)).rlike(rf"(?i)(?:^|[^A-Za-z])(?:{kind.context})")
+            return F.when(own, "y").when(F.length(pair["b"]) <= CONTEXT_CHARS, "-").otherwise("n")
+
+        # One letter a match: yes, no, or as the match before.  Each list starts with a yes or no.
+        lists = F.split(F.array_join(F.transform(pairs, mark), ""), "(?=[yn])")
+        marks = F.array_join(F.transform(lists, lambda x: F.when(x.startswith("y"), F.translate(x, "-", "y")).otherwise(x)), "")
+        return F.transform(F.split(marks, ""), lambda c: c == "y")
+
     def span(pair: Column, end: Column) -> Column:
-        near = F.right(pair["b"], F.lit(CONTEXT_CHARS)).rlike(rf"(?i)(?:^|[^A-Za-z])(?:{kind.context})")
-        score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
+        score = F.lit(kind.score) + F.when(pair["near"], CONTEXT_BONUS).otherwise(0.0)
         found = F.struct(
             (end - F.length(pair["m"])).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
             F.lit(kind.name).alias("kind"), F.least(score, F.lit(1.0)).alias("score"),

@@ -41,6 +41,14 @@ def test_personal_data(texts):
     assert personal_data.find_personal_data(texts()).count() == 0
 
 
+def test_context_words_count_for_a_whole_list(texts):
+    # Made-up numbers and keys.
+    key = "1eb9c654e721b4f812088970e66a6345"
+    rows = list(enumerate(["SSN: 078-05-1120, 219-09-9999", f"tokens: {key}, {key}\n{key}", f"SSN 078-05-1120 {'then ' * 9} 219-09-9999", "078-05-1120, SSN 219-09-9999"]))
+    found = {r.doc_id: [s.start for s in r.spans if s.kind in ("ssn", "secret")] for r in personal_data.find_personal_data(texts(*rows)).collect()}
+    assert found == {0: [5, 18], 1: [8, 42, 75], 2: [4], 3: [17]}
+
+
 def test_licenses(spark, texts):
     mit = "The MIT Licence (MIT)\n\nCopyright (c) 2020 Someone\n\n" + licenses.KNOWN[0][1].split("\n", 1)[1].replace(" ", "\n").upper()
     rows = [(1, mit), (2, "Text.\nreleased under the mit licence\nMore."), (3, None), (4, "a license"), (4, "a license")]
