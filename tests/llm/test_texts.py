@@ -41,6 +41,13 @@ def test_personal_data(texts):
     assert personal_data.find_personal_data(texts()).count() == 0
 
 
+def test_account_numbers_end_before_the_next_word(texts):
+    # Made-up use of the specimen numbers that the countries publish.
+    rows = list(enumerate(["ES91 2100 0418 4502 0005 1332 BIC X", "BE68 5390 0754 7034 EUR", "SE4550000000058398257466 SE45 5000 0000 0583 9825 7466 SWIFT", "NO93 8601 1117 947 NOK"]))
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "iban"] for r in personal_data.find_personal_data(texts(*rows)).collect()}
+    assert found == {0: [(0, 29)], 1: [(0, 19)], 2: [(0, 24), (25, 54)], 3: [(0, 18)]}
+
+
 def test_context_words_count_for_a_whole_list(texts):
     # Made-up numbers and keys.
     key = "1eb9c654e721b4f812088970e66a6345"
