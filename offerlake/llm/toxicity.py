@@ -8,6 +8,7 @@ of the text; a logistic curve turns both into a score from 0 to 1.
 
 The lexicon is learned from labelled texts: word beginnings that are much more
 frequent in toxic texts than in others.  Beginnings cover inflected forms.
+Words too short for that are learned, and found, as whole words.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ MOST_LABELLED = 20_000
 LEAST_TEXTS, LEAST_RATIO = 5, 8.0
 #: Strongest entries kept.
 MOST_ENTRIES = 5_000
-#: Lengths of the word beginnings that may become entries.
+#: Lengths of the word beginnings that may become entries; shorter entries are whole words.
 BEGINNINGS = range(4, 11)
 
 #: Letters of other scripts that look like Latin ones, and digits used as letters.
@@ -58,7 +59,7 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word beginnings with weights, and harmless phrases (weight 0)."""
+    """Word beginnings and short whole words with weights, and harmless phrases (weight 0)."""
 
     weights: dict[str, float]
     harmless: tuple[str, ...] = HARMLESS
@@ -78,6 +79,8 @@ class Lexicon:
                 start = end - length + 1
                 if start and folded[start - 1].isalpha():
                     continue
+                if length < BEGINNINGS.start and not is_harmless and folded[end + 1 : end + 2].isalpha():
+                    continue
                 if is_harmless:
                     harmless.append(range(start, end + 1))
                 else:
@@ -105,14 +108,15 @@ def _spread_out(labelled: DataFrame) -> DataFrame:
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Weigh word beginnings by how much likelier they are in toxic texts."""
+    """Weigh word beginnings and short words by how much likelier they are in toxic texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts: Counter[str] = Counter()
             toxic: Counter[str] = Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = {w[:n] for w in set(_WORD.findall(fold(text))) for n in BEGINNINGS if n <= len(w)}
+                found = set(_WORD.findall(fold(text)))
+                own = {w[:n] for w in found for n in BEGINNINGS if n <= len(w)} | {w for w in found if len(w) < BEGINNINGS.start}
                 texts.update(own)
                 if label:
                     toxic.update(own)

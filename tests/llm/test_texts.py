@@ -116,6 +116,15 @@ def test_toxicity_learns_words_and_folds_look_alikes(spark):
     assert toxicity.learn(labelled.where("toxic = 0")).score(labelled.limit(1)).first().score < 0.5
 
 
+def test_short_insults_are_learned_as_whole_words(spark):
+    # Made-up insult: "zug".
+    rows = [(f"stone river cloud{i} garden window{i * 7} zugar" + (" you zug" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    match = lexicon.matcher()
+    assert "zug" in lexicon.weights
+    assert match("a ZUG!")[0] > 0 and match("a zug")[0] > 0 and match("zugar zugs")[0] == 0
+
+
 def test_harmless_phrases_do_not_count():
     match = toxicity.Lexicon({"clown": 2.0}).matcher()
     assert match("a clown fish")[0] == 0 and match("a Clown, fish")[0] == 2.0 and match("unclown")[0] == 0
