@@ -9,7 +9,9 @@ a reader who filters by any of them can skip most files.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,30 +22,41 @@ from offerlake.sources.feeds import read_table
 
 #: Bits per dimension: 16 levels.
 BITS = 4
+#: Runs of a text column's distinct values whose rows are counted together.
+RUNS = 1_000
 DIMENSIONS = ("source", "lang", "size", "doc_id")
 
 
-def _position(df: DataFrame, column: str) -> Column:
-    """A number in the order of the column's values; for texts, that of their first seven bytes."""
-    if dict(df.dtypes)[column] != "string":
-        return F.col(column).cast("double")
-    return F.conv(F.rpad(F.hex(F.left(F.col(column), F.lit(7))), 14, "0").substr(1, 14), 16, 10).cast("double")
+def _text_bounds(df: DataFrame, column: str, shares: list[float]) -> list[str]:
+    """The values up to which the given shares of the rows go, in order of the values."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    ranked = numbered(counts, [F.col("value")], "rank")
+    run = F.floor(F.col("rank") * RUNS / F.lit(max(1, ranked.count())))
+    runs = ranked.groupBy(run.alias("run")).agg(F.max("value").alias("last"), F.sum("rows").alias("rows")).orderBy("run").collect()
+    up_to = list(accumulate(r["rows"] for r in runs))
+    return [runs[bisect_left(up_to, share * up_to[-1])]["last"] for share in shares] if runs else []
 
 
 def levels(df: DataFrame, columns: tuple[str, ...], bits: int = BITS) -> Column:
     """Each column's level, 0 to ``2**bits - 1``, as an array.
 
     The bounds are approximate quantiles over all rows: ``2**bits - 1``
-    numbers a column.  Null has level 0.
+    values a column.  Null has level 0.
     """
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    bounds = df.agg(*[F.percentile_approx(_position(df, c), shares, 1000).alias(f"b{i}") for i, c in enumerate(columns)]).first()
-
-    def level(column: str, of: list[float] | None) -> Column:
-        above = [(_position(df, column) > b).cast("int") for b in of or []]
+    texts = [c for c in columns if dict(df.dtypes)[c] == "string"]
+    numbers = [c for c in columns if c not in texts]
+    bounds = {c: _text_bounds(df, c, shares) for c in texts}
+    if numbers:
+        found = df.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 1000) for c in numbers]).first()
+        bounds |= dict(zip(numbers, found))
+
+    def level(column: str) -> Column:
+        value = F.col(column) if column in texts else F.col(column).cast("double")
+        above = [(value > F.lit(b)).cast("int") for b in bounds[column] or []]
         return F.coalesce(reduce(lambda a, b: a + b, above, F.lit(0)), F.lit(0))
 
-    return F.array(*[level(c, bounds[i]) for i, c in enumerate(columns)])
+    return F.array(*map(level, columns))
 
 
 def hilbert_index(coordinates: Column, dimensions: int, bits: int = BITS) -> Column:

@@ -58,6 +58,15 @@ def test_hilbert_curve_visits_neighbours(spark):
         assert all(sum(abs(x - y) for x, y in zip(a.c, b.c)) == 1 for a, b in zip(placed, placed[1:]))
 
 
+def test_levels_tell_texts_with_equal_beginnings_apart(spark):
+    names = [f"common_crawl_{i:04d}" for i in range(1600)]
+    rows = [(n,) for n in names] + [("common_crawl_0000",)] * 1600 + [(None,)]
+    df = spark.createDataFrame(rows, "source string")
+    found = {r.source: r.level for r in df.select("source", shards.levels(df, ("source",))[0].alias("level")).distinct().collect()}
+    assert found[None] == found[names[0]] == 0 and found[names[-1]] == 15
+    assert [found[n] for n in names] == sorted(found[n] for n in names) and len(set(found.values())) >= 8
+
+
 def test_shards_are_equal_and_gapless(texts):
     for n in (0, 5, 100):
         rows = shards.sharded(texts(*[(None if i % 9 == 0 else i, "x") for i in range(n)]), 16, ("source", "doc_id"), ("doc_id",)).collect()
