@@ -1,10 +1,10 @@
 """Audit how much the sources of each language differ in their words.
 
 Every task turns its texts into partial word counts with Arrow's own column
-functions.  Spark adds the partial counts up and deals them out again in
-shards of words.  Each shard holds its words' counts by column and computes
-what they add to the distance between any two sources, and which words a
-source uses more than its language does.
+functions.  Spark deals the partial counts out in shards of words, which merge
+them by column and drop rare words.  Once all shares are known, each shard
+computes what its words add to the distance between any two sources, and which
+words a source uses more than its language does.
 
 All numbers are whole: a word's share of a source, or of a language, is
 counted in billionths, and the distance of two shares ``p`` and ``q`` is
@@ -35,19 +35,20 @@ TYPICAL_WORDS = 10
 PARTS = 1_000_000_000
 
 #: Bytes of text counted at once, unless one text is longer.
-COUNTED_BYTES = 16_000_000
+COUNTED_BYTES = 32_000_000
 #: Counts in a shard of words, on average.
-SHARD_ROWS = 200_000
+SHARD_ROWS = 250_000
 #: Cells of a table of words by sources that are compared at once.
 COMPARED_CELLS = 2_000_000
 
 _COUNTS_DDL = "lang string, source string, term string, n long, docs long"
+_WORDS_DDL = "lang string, source string, term string, n long, lang_n long, first boolean"
 _DISTANCES_DDL = "lang string, source string, part string, item string, value long"
 
 
 def _counted(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.RecordBatch:
     """Words of each language and source: how often they occur and in how many
-    texts.  A row without a word counts the texts themselves."""
+    texts.  The empty word stands for the source itself."""
     langs, sources = langs.dictionary_encode(), sources.dictionary_encode()
     width = len(sources.dictionary)
     group_of = pc.add(pc.multiply(langs.indices.cast("int64"), width), sources.indices.cast("int64"))
@@ -59,7 +60,7 @@ def _counted(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.RecordBa
     names = terms.dictionary.take(sums["term"].combine_chunks())
     words = pa.table({"group": sums["group"], "term": names, "n": sums["count_all_sum"], "docs": sums["count_all"]}).filter(pc.not_equal(names, ""))
     whole_groups = pa.table({"group": group_of}).group_by("group", use_threads=False).aggregate([([], "count_all")])
-    markers = pa.table({"group": whole_groups["group"], "term": pa.nulls(len(whole_groups), pa.string()), "n": whole_groups["count_all"], "docs": whole_groups["count_all"]})
+    markers = pa.table({"group": whole_groups["group"], "term": pa.repeat("", len(whole_groups)), "n": whole_groups["count_all"], "docs": whole_groups["count_all"]})
     rows = pa.concat_tables([words, markers]).combine_chunks()
     group = rows["group"].to_numpy()
     return pa.RecordBatch.from_pydict({
@@ -67,17 +68,37 @@ def _counted(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.RecordBa
         "term": rows["term"].combine_chunks(), "n": rows["n"].combine_chunks(), "docs": rows["docs"].combine_chunks()})
 
 
+def _merged(shard: pa.Table) -> pa.Table:
+    """Add up a shard's partial counts and drop the rare words of each language."""
+    sums = shard.group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum"), ("docs", "sum")]).combine_chunks()
+    lang, term = (sums[c].combine_chunks().dictionary_encode() for c in ("lang", "term"))
+    word = lang.indices.to_numpy().astype(np.int64) * len(term.dictionary) + term.indices.to_numpy()
+    _, first, of = np.unique(word, return_index=True, return_inverse=True)
+    n, docs = np.zeros((2, len(first)), np.int64)
+    np.add.at(n, of, sums["n_sum"].to_numpy())
+    np.add.at(docs, of, sums["docs_sum"].to_numpy())
+    is_first = np.zeros(len(sums), bool)
+    is_first[first] = True
+    found = pa.table({"lang": sums["lang"], "source": sums["source"], "term": sums["term"], "n": sums["n_sum"], "lang_n": n[of], "first": is_first})
+    return found.filter(pc.or_(pc.equal(sums["term"], ""), pa.array(docs[of] >= LEAST_DOCS)))
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
-    """Partial counts of rows with ``text``, ``lang`` and ``source``, added up:
-    one row for each word of a source, and one without a word for each source."""
+    """How often each source uses each word that isn't rare in its language.
+
+    Takes rows with ``text``, ``lang`` and ``source``.  ``lang_n`` is the number
+    over all sources, ``first`` marks one row of each word of a language.  Each
+    source also has a row with the empty word.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(pc.binary_length(batch.column(0)).to_pylist(), COUNTED_BYTES):
                 yield _counted(*(column.slice(a, b - a) for column in batch.columns))
 
-    partial = docs.select(whole("text"), whole("lang"), whole("source")).mapInArrow(run, _COUNTS_DDL)
-    return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    partial = stored(docs.select(whole("text"), whole("lang"), whole("source")).mapInArrow(run, _COUNTS_DDL), "divergence-counts")
+    shard = F.pmod(F.xxhash64("lang", "term"), F.lit(partial.count() // SHARD_ROWS + 1))
+    return partial.groupBy(shard.alias("shard")).applyInArrow(_merged, _WORDS_DDL)
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -128,21 +149,17 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     rank by item.  Without words, as with empty texts only, all distances are
     0.  Work and result grow with the square of a language's sources.
     """
-    by_term = Window.partitionBy("lang", "term")
-    counts = word_counts(docs).withColumns({
-        "lang_n": F.sum("n").over(by_term), "lang_docs": F.sum("docs").over(by_term), "place": F.row_number().over(by_term.orderBy("source"))})
-    is_term = F.col("term").isNotNull()
-    kept = stored(counts.where(~is_term | (F.col("lang_docs") >= LEAST_DOCS)).drop("docs", "lang_docs"), "divergence-words")
-    of_lang = Window.partitionBy("lang")
-    groups = kept.groupBy("lang", "source").agg(
-        F.coalesce(F.sum(F.when(is_term, F.col("n"))), F.lit(0)).alias("total"), F.count(F.when(is_term & (F.col("place") == 1), 1)).alias("firsts"))
-    groups = stored(groups.select("lang", "source", "total", F.sum("total").over(of_lang).alias("lang_total"), F.sum("firsts").over(of_lang).alias("terms")), "divergence-sources")
+    kept = stored(word_counts(docs), "divergence-words")
+    is_term, of_lang = F.col("term") != "", Window.partitionBy("lang")
+    groups = kept.groupBy("lang", "source").agg(F.sum(F.when(is_term, F.col("n")).otherwise(0)).alias("total"), F.count_if(is_term & F.col("first")).alias("firsts"))
+    groups = groups.select("lang", "source", "total", F.sum("total").over(of_lang).alias("lang_total"), F.sum("firsts").over(of_lang).alias("terms"))
+    groups = stored(groups, "divergence-sources")
 
     shards = kept.count() // SHARD_ROWS + 1
     words = kept.where(is_term).join(groups, ["lang", "source"]).select(
-        "lang", F.pmod(F.xxhash64("term"), F.lit(shards)).alias("shard"), "source", "term",
+        "lang", F.pmod(F.xxhash64("term"), F.lit(shards).cast("long")).alias("shard"), "source", "term",
         _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"), _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"))
-    absent = groups.select("lang", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "source", _share(F.lit(0), F.col("total"), F.col("terms")).alias("p"))
+    absent = groups.select("lang", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), "source", _share(F.lit(0), F.col("total"), F.col("terms")).alias("p"))
     found = words.groupBy("lang", "shard").cogroup(absent.groupBy("lang", "shard")).applyInArrow(_distances, _DISTANCES_DDL)
     summed = found.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
