@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,17 @@ class PartitionedUpsert:
     """An upsertable table under ``root``, partitioned by ``partition_col``.
 
     ``schema`` declares its columns.  ``mode='add'`` adds the delta's ``measures`` to existing keys; ``mode=
-    'replace'`` replaces existing keys' rows with the delta's.
+    'replace'`` replaces existing keys' rows with the delta's.  A function as ``mode`` makes the new content of
+    the touched partitions from the current one and the delta.  ``within`` names columns that partition the
+    table further; none of their partitions may become empty by a merge.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str], partition_col: str, measures: list[str], mode: str = "add"):
-        if mode not in ("add", "replace"):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str], partition_col: str, measures: list[str],
+                 mode: str | Callable[[DataFrame, DataFrame], DataFrame] = "add", within: tuple[str, ...] = ()):
+        if not callable(mode) and mode not in ("add", "replace"):
             raise ValueError(f"unknown upsert mode {mode!r}")
         self.spark, self.root, self.schema, self.keys, self.part, self.measures, self.mode = spark, root.rstrip("/"), schema, keys, partition_col, measures, mode
+        self.layout = [*within, partition_col]
         self.table = f"{self.root}/table"
         self.steps = f"{self.root}/_steps"
         self._staged_here: set[str] = set()
@@ -43,6 +48,8 @@ class PartitionedUpsert:
         return read_own(self.spark, self.table, self.schema)
 
     def _combine(self, current: DataFrame, delta: DataFrame) -> DataFrame:
+        if callable(self.mode):
+            return self.mode(current, delta)
         cols = [*self.keys, *self.measures] + ([self.part] if self.part not in self.keys else [])
         delta = delta.select(*cols)
         current = current.select(*cols)
@@ -68,7 +75,7 @@ class PartitionedUpsert:
         current = self.read().where(reached)
         step = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         staging = f"{self.root}/staging/{step}"
-        write_table(self._combine(current, delta), staging, partition_by=[self.part])
+        write_table(self._combine(current, delta), staging, partition_by=self.layout)
         self._staged_here.add(staging)
         storage.write_text(self.spark, f"{self.steps}/{step}.json", json.dumps({"staging": staging, "units": units}))
 
@@ -89,7 +96,7 @@ class PartitionedUpsert:
         the units they covered."""
         units = []
         for step, manifest in self._pending():
-            replace_partitions(read_own(self.spark, manifest["staging"], self.schema), self.table, [self.part])
+            replace_partitions(read_own(self.spark, manifest["staging"], self.schema), self.table, self.layout)
             units.extend(manifest["units"])
         return units
 

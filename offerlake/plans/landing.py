@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.functions.dates import day_of
 from offerlake.session import scratch_dir
 from offerlake.sources import landing
 from offerlake.sources.feeds import read_table
@@ -50,6 +51,74 @@ def landing_validation(spark: SparkSession, base: str, out: str | None = None) -
     return read_own(spark, f"{out}/quarantine", QUARANTINE)
 
 
+def quarantine_repair(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Quarantined lines, mended where their fault is only one of form.
+
+    Repaired lines are written to ``out/repaired`` as typed rows for loading,
+    the others stay in ``out/quarantine`` as they came.
+    """
+    out = out or scratch_dir(spark, "quarantine_repair")
+    lines = read_lines(spark, base)
+    write_table(landing.validation_failures(lines), f"{out}/failed")
+    failed = read_own(spark, f"{out}/failed", QUARANTINE)
+    write_table(landing.mended(failed, lines), f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    write_table(checked.where("repaired").drop("repaired", "line"), f"{out}/repaired")
+    write_table(checked.where("NOT repaired").select("batch_id", "source_file", "line_no", "reason", "line"), f"{out}/quarantine")
+    return checked.drop("line")
+
+
+def drop_fates(lines: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Each drop with why none of its lines may be loaded: ``held`` (fewer lines
+    than declared, or none declared), ``collision`` (of stems) or ``repeat`` (of
+    an earlier drop that is loaded), else null."""
+    states = landing.drops(landing.discover(lines)).join(manifests.select("batch_id", "line_count"), "batch_id", "left")
+    complete = F.coalesce(F.col("lines") >= F.col("line_count"), F.lit(False))
+    states = states.select("batch_id", F.when(~complete, "held").when(F.col("collision"), "collision").alias("fate"))
+    repeats = landing.redelivered(lines.join(states.where("fate IS NULL"), "batch_id", "left_semi")).select("batch_id", F.lit("repeat").alias("again"))
+    return states.join(repeats, "batch_id", "left").select("batch_id", F.coalesce("fate", "again").alias("fate"))
+
+
+def landing_reconciliation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Load complete drops once each and account for every landing line.
+
+    Good and repaired lines are written as typed rows to ``out/prints``,
+    ``out/taps`` and ``out/pays``, bad ones to ``out/quarantine`` and the lines
+    of incomplete drops to ``out/held``.  Returns the number of lines of each
+    file by what became of them.
+    """
+    out = out or scratch_dir(spark, "landing_reconciliation")
+    lines = read_lines(spark, base)
+    write_table(drop_fates(lines, read_table(spark, base, "landing_manifests")), f"{out}/_drops")
+    fates = spark.read.parquet(f"{out}/_drops")
+    write_table(lines.join(fates.where("fate = 'held'"), "batch_id", "left_semi"), f"{out}/held")
+
+    key, feed_files = ["batch_id", "source_file", "line_no"], [*landing.JSON_FEEDS, *landing.CSV_FEEDS]
+    loadable = lines.where(F.col("source_file").isin(feed_files)).join(fates.where("fate IS NULL"), "batch_id", "left_semi")
+    write_table(landing.validation_failures(loadable), f"{out}/_failed")
+    write_table(landing.mended(read_own(spark, f"{out}/_failed", QUARANTINE), loadable), f"{out}/_mended")
+    mended = spark.read.parquet(f"{out}/_mended")
+    write_table(mended.where("NOT repaired").select(*key, "reason", "line"), f"{out}/quarantine")
+
+    values = ["day", "user_id", "value_prop", "position", "total"]
+    views = landing.scan_feed_json(loadable).withColumns({"day": day_of("day"), "total": F.lit(None).cast("decimal(18,2)")})
+    pays = landing.scan_pays_csv(loadable).withColumns({"source_file": F.lit(landing.CSV_FEEDS[0]), "day": day_of("pay_date"), "position": F.lit(None).cast("long")})
+    good = views.unionByName(pays, allowMissingColumns=True).where("NOT corrupt").select(*key, *values, F.lit("loaded").alias("fate"))
+    typed = good.unionByName(mended.where("repaired").select(*key, *values, F.lit("repaired").alias("fate")))
+    write_table(typed, f"{out}/_typed", partition_by=["source_file"])
+    typed = spark.read.schema(typed.schema).parquet(f"{out}/_typed")
+    for name, file, own in (("prints", "prints.json", "position"), ("taps", "taps.json", "position"), ("pays", "pays.csv", "total")):
+        write_table(typed.where(F.col("source_file") == file).select("batch_id", "line_no", "day", "user_id", "value_prop", own), f"{out}/{name}")
+
+    of_file = ["batch_id", "source_file"]
+    settled = typed.select(*of_file, "fate").unionByName(mended.where("NOT repaired").select(*of_file, F.lit("quarantined").alias("fate")))
+    settled = settled.groupBy(*of_file, "fate").agg(F.count(F.lit(1)).alias("lines"))
+    unread = F.when(F.col("source_file").isin(feed_files), "skipped").otherwise("ignored")
+    files = lines.groupBy(*of_file).agg(F.count(F.lit(1)).alias("lines")).join(settled.groupBy(*of_file).agg(F.sum("lines").alias("settled")), of_file, "left")
+    rest = files.join(fates, "batch_id").select(*of_file, F.coalesce("fate", unread).alias("fate"), (F.col("lines") - F.coalesce("settled", F.lit(0))).alias("lines"))
+    return settled.unionByName(rest.where("lines > 0")).select(*of_file, "fate", "lines")
+
+
 def feed_jsonl_scan(spark: SparkSession, base: str) -> DataFrame:
     return landing.scan_feed_json(read_lines(spark, base))
 

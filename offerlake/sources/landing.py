@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.checks import blank, csv_field_count, csv_reason, json_object, json_reason_from_types, json_types
 from offerlake.functions.dates import day_of
+from offerlake.functions.repairs import mended_amount, mended_day, mended_object
 
 JSON_FEEDS = ("prints.json", "taps.json")
 CSV_FEEDS = ("pays.csv",)
@@ -45,10 +46,15 @@ def drops(discovered: DataFrame) -> DataFrame:
     return discovered.groupBy("batch_id").agg(F.max("landed_at").alias("landed_at"), F.max(F.col("collision").cast("int")).cast("boolean").alias("collision"), F.sum("line_count").alias("lines"))
 
 
-def json_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines of JSON feed files, parsed, with ``reason`` (NULL when good)."""
+def json_lines(lines: DataFrame, mend: bool = False) -> DataFrame:
+    """Non-blank lines of JSON feed files, parsed, with ``reason`` (NULL when good).
+
+    With ``mend``, faults of form are mended before the checks.
+    """
     rows = lines.where(file_kind(F.col("source_file")) == "json").where(~blank(F.col("line")))
     parsed = rows.withColumn("_v", json_object(F.col("line")))
+    if mend:
+        parsed = parsed.withColumn("_v", mended_object(F.col("_v")))
     typed = parsed.select("*", *json_types(F.col("_v")), F.try_variant_get("_v", "$.day", "string").alias("_day"))
     checked = typed.withColumn("reason", json_reason_from_types(F.col("_day")))
     good = F.col("reason").isNull()
@@ -71,12 +77,13 @@ def _settled(df: DataFrame, results: list[F.Column]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*results))))
 
 
-def csv_lines(lines: DataFrame) -> DataFrame:
+def csv_lines(lines: DataFrame, mend: bool = False) -> DataFrame:
     """Data lines of CSV feed files with fields bound by the file's header.
 
     The header is the file's first line; blank lines and later repeats of
     the header are skipped.  Fields are parsed with RFC 4180 quoting and
-    bound by name, so files with another column order read the same.
+    bound by name, so files with another column order read the same.  With
+    ``mend``, faults of form are mended before the checks.
     """
     rows = lines.where(file_kind(F.col("source_file")) == "csv")
     headers = rows.where(F.col("line_no") == 1).select("batch_id", "source_file", F.col("line").alias("_header"))
@@ -91,6 +98,8 @@ def csv_lines(lines: DataFrame) -> DataFrame:
         return F.when(idx == 1, F.col("_f.f1")).when(idx == 2, F.col("_f.f2")).when(idx == 3, F.col("_f.f3")).when(idx == 4, F.col("_f.f4"))
 
     body = body.select("batch_id", "landed_at", "source_file", "line_no", "line", "_n", *[bound(n).alias(f"_{n}") for n in PAY_FIELDS])
+    if mend:
+        body = body.withColumns({"_pay_date": mended_day(F.col("_pay_date")), "_total": mended_amount(F.col("_total"))})
     body = body.withColumn("reason", csv_reason(F.col("_n"), F.col("_pay_date"), F.col("_total"), F.col("_user_id")))
     good = F.col("reason").isNull()
     total = F.trim(F.col("_total"))
@@ -111,6 +120,22 @@ def validation_failures(lines: DataFrame) -> DataFrame:
     return j.where(F.col("reason").isNotNull()).select(*cols).unionByName(c.where(F.col("reason").isNotNull()).select(*cols))
 
 
+def mended(failures: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of ``failures`` after mending their faults of form.
+
+    ``repaired`` tells whether a line now passes all checks; only then does it
+    have values.  ``lines`` gives the headers of the CSV files.
+    """
+    key = ["batch_id", "source_file", "line_no"]
+    headers = lines.where(F.col("source_file").isin(*CSV_FEEDS) & (F.col("line_no") == 1)).join(failures.select("batch_id", "source_file"), ["batch_id", "source_file"], "left_semi")
+    rows = failures.select(*key, "line").unionByName(headers.select(*key, "line")).withColumn("landed_at", F.lit(None).cast("timestamp"))
+    none = F.lit(None)
+    views = json_lines(rows, mend=True).select(*key, F.col("reason").alias("fault"), day_of("day").alias("day"), "user_id", "value_prop", "position", none.cast("decimal(18,2)").alias("total"))
+    pays = csv_lines(rows, mend=True).select(*key, F.col("reason").alias("fault"), day_of("pay_date").alias("day"), "user_id", "value_prop", none.cast("long").alias("position"), "total")
+    return failures.join(views.unionByName(pays), key).select(
+        *key, "reason", F.col("fault").isNull().alias("repaired"), "day", "user_id", "value_prop", "position", "total", "line")
+
+
 def scan_feed_json(lines: DataFrame) -> DataFrame:
     """prints.json and taps.json lines read with the feed schema, bad lines marked."""
     j = json_lines(lines.where(F.col("source_file").isin(*JSON_FEEDS)))

@@ -3,6 +3,7 @@ on small inputs (it loops over rows on one machine)."""
 
 from __future__ import annotations
 
+import ast
 import csv
 import datetime as dt
 import json
@@ -82,3 +83,81 @@ def validation_failures(rows) -> set[tuple]:
                 if r:
                     out.add((b, f, n, r, line))
     return out
+
+
+def mended_json(line: str) -> str:
+    """The line with its faults of form mended, if it is a JSON object."""
+    try:
+        obj = json.loads(line)
+    except ValueError:
+        return line
+    if not isinstance(obj, dict):
+        return line
+    day, user, event = obj.get("day"), obj.get("user_id"), obj.get("event_data")
+    if isinstance(day, str) and re.match(r"[0-9]{4}/[0-9]{2}/[0-9]{2}(?![0-9])", day):
+        obj["day"] = day.replace("/", "-", 2)
+    if isinstance(user, str) and re.fullmatch(r"-?[0-9]+", user):
+        obj["user_id"] = int(user)
+    if isinstance(event, str):
+        try:
+            obj["event_data"] = ast.literal_eval(event.strip())
+        except (ValueError, SyntaxError):
+            pass
+    return json.dumps(obj)
+
+
+def mended_csv(fields: list[str], header: list[str]) -> list[str]:
+    """The fields with their faults of form mended."""
+    def mend(name: str, value: str) -> str:
+        if name == "pay_date" and re.match(r"[0-9]{4}/[0-9]{2}/[0-9]{2}(?![0-9])", value):
+            return value.replace("/", "-", 2)
+        if name == "total" and re.fullmatch(r"\s*-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?\s*", value):
+            return value.replace(",", "")
+        return value
+
+    return [mend(n, v) for n, v in zip(header, fields)] + fields[len(header):]
+
+
+def repairable(rows) -> set[tuple]:
+    """Keys of the bad lines that pass once they are mended."""
+    headers = {(b, f): line for b, f, n, line in rows if n == 1}
+    found = set()
+    for b, f, n, _, line in validation_failures(rows):
+        if f == "pays.csv":
+            header = next(csv.reader([headers[b, f]]))
+            good = csv_reason(mended_csv(next(csv.reader([line])), header), header) is None
+        else:
+            good = json_reason(mended_json(line)) is None
+        if good:
+            found.add((b, f, n))
+    return found
+
+
+def fates(rows, arrivals: dict[int, dt.datetime], declared: dict[int, int]) -> dict[tuple, int]:
+    """Number of lines by drop, file and what becomes of them."""
+    drops: dict[int, list] = {}
+    for b, f, n, line in rows:
+        drops.setdefault(b, []).append((f, n, line))
+    bad, mended = {r[:3] for r in validation_failures(rows)}, repairable(rows)
+    headers = {(b, f): line for b, f, n, line in rows if n == 1}
+    known, found = set(), {}
+    for b in sorted(drops, key=lambda b: (arrivals[b], b)):
+        stems = [f.rsplit(".", 1)[0] for f in {f for f, _, _ in drops[b]} if f.endswith((".json", ".csv"))]
+        content = frozenset(drops[b])
+        if b not in declared or len(drops[b]) < declared[b]:
+            fate = "held"
+        elif len(stems) > len(set(stems)):
+            fate = "collision"
+        else:
+            fate = "repeat" if content in known else None
+            known.add(content)
+        for f, n, line in drops[b]:
+            own = fate
+            if own is None and f not in ("prints.json", "taps.json", "pays.csv"):
+                own = "ignored"
+            elif own is None and (line.strip() == "" or f == "pays.csv" and (n == 1 or line == headers.get((b, f)))):
+                own = "skipped"
+            elif own is None:
+                own = "loaded" if (b, f, n) not in bad else "repaired" if (b, f, n) in mended else "quarantined"
+            found[b, f, own] = found.get((b, f, own), 0) + 1
+    return found

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["prints", "taps", "pays", "landing_lines"]
+TABLES = ["prints", "taps", "pays", "landing_lines", "landing_manifests", "pay_changes"]
 
 
 def norm(v):

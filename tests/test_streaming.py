@@ -146,3 +146,41 @@ def test_stream_print_clicked_keeps_undated_prints(spark):
             spark.createDataFrame([], "pay_date string, total decimal(18,2), user_id bigint, value_prop string").write.parquet(f"{base}/pays")
         result = jobs.stream_print_clicked(spark, base, out)
     assert result.count() == 4 and result.where("clicked = 1").count() == 1
+
+
+def test_drops_are_released_once_and_only_when_complete(spark, odd):
+    """Lines and declarations arrive in three mixed pieces, with a stop after each."""
+    from pyspark.sql import functions as F
+
+    from offerlake.streaming import releases
+
+    base, out = scratch_dir(spark, "release-any"), scratch_dir(spark, "release-any-out")
+    lines, manifests = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("landing_lines", "landing_manifests"))
+    parts = lines.withColumn("part", F.pmod(F.xxhash64("source_file", "line_no"), F.lit(3))).persist()
+    for i in range(3):
+        parts.where(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(f"{base}/landing_lines")
+        manifests.where(F.col("batch_id") % 3 == i).coalesce(1).write.mode("append").parquet(f"{base}/landing_manifests")
+        drops = releases.stream_drop_release(spark, base, out)
+        gate = releases.DropGate(spark, out)
+        arrived = parts.where(F.col("part") <= i).drop("part")
+        assert same_rows(gate.lines(), arrived.join(drops.where("released"), "batch_id", "left_semi").select(*releases.LINE_COLUMNS))
+    assert same_rows(drops, releases.stream_drop_release(spark, odd))
+    assert 0 < drops.where("released").count() < drops.count()
+
+
+def test_release_of_a_repeated_micro_batch_changes_nothing(spark):
+    from offerlake.streaming import releases
+
+    gate = releases.DropGate(spark, scratch_dir(spark, "release-again"))
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "batch_id long, line_no long, declared long").selectExpr(
+            "batch_id", "if(declared IS NULL, TIMESTAMP_NTZ'2020-11-03', NULL) AS landed_at", "'f' AS source_file", "line_no", "'x' AS line", "declared")
+
+    steps = [batch((1, 1, None), (2, 1, None)), batch((1, None, 2), (3, None, 0)), batch((1, 2, None)), batch((1, 3, None), (2, None, 5))]
+    expected = [0, 0, 2, 3]
+    for epoch, (rows, n) in enumerate(zip(steps, expected)):
+        for _ in range(2):
+            gate.take(rows, epoch)
+            assert gate.lines().count() == n
+    assert sorted(map(tuple, gate.drops().collect())) == [(1, 2, 3, True), (2, 5, 1, False), (3, 0, 0, True)]
