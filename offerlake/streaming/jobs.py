@@ -289,7 +289,7 @@ def stream_bronze_ingest(spark: SparkSession, base: str, out: str | None = None)
     lines = table_stream(spark, base, "landing_lines")
     run_until_drained(lines, f"{out}/checkpoint", lambda batch, epoch: _stage(batch, epoch, staging), mode="append")
     staged = spark.read.schema(lines.schema).parquet(staging)
-    bronze_layer.ingest_incremental(spark, staged, bronze, f"{out}/_loaded_drops")
+    bronze_layer.ingest_incremental(spark, staged, bronze)
     return bronze_layer.file_report(spark, staged, bronze)
 
 

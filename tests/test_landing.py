@@ -6,7 +6,6 @@ from __future__ import annotations
 import csv
 import json
 import datetime as dt
-import uuid
 from collections import Counter, defaultdict
 
 import duckdb
@@ -17,6 +16,7 @@ from conftest import tables
 from offerlake.plans import bronze, landing, merge
 from offerlake.session import scratch_dir
 from offerlake.sources import landing as landing_src
+from offerlake.sources import storage
 
 SFS = ["sf0.001", "odd"]
 
@@ -145,29 +145,50 @@ def test_incremental_equals_batch_and_reruns_are_noops(spark, sf_small):
     batch_dir = scratch_dir(spark, "bronze-batch")
     bronze.ingest(spark, lines, batch_dir)
     inc = scratch_dir(spark, "bronze-inc")
-    first = bronze.ingest_incremental(spark, lines, f"{inc}/bronze", f"{inc}/log")
-    again = bronze.ingest_incremental(spark, lines, f"{inc}/bronze", f"{inc}/log")
+    first = bronze.ingest_incremental(spark, lines, f"{inc}/bronze")
+    again = bronze.ingest_incremental(spark, lines, f"{inc}/bronze")
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     assert first.count() == lines.select("batch_id").distinct().count()
     cols = [c for c in bronze.BRONZE_COLUMNS]
-    a = spark.read.parquet(batch_dir).select(*cols)
-    b = spark.read.parquet(f"{inc}/bronze").select(*cols)
+    a = bronze.read_bronze(spark, batch_dir).select(*cols)
+    b = bronze.read_bronze(spark, f"{inc}/bronze").select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_incremental_resumes_after_a_lost_log_entry(spark, sf_small):
-    """A stop between the bronze write and the log append reloads the days of
-    the missing drops, replacing their rows instead of duplicating them."""
+def test_incremental_resumes_after_a_stop(spark, sf_small):
+    """Rows written before a stop don't count, as no log entry names them;
+    the next run loads their drops again."""
     lines = landing.read_lines(spark, sf_small)
-    inc = scratch_dir(spark, "bronze-resume")
-    bronze.ingest_incremental(spark, lines, f"{inc}/bronze", f"{inc}/log")
-    full = spark.read.parquet(f"{inc}/bronze").count()
-    log = spark.read.parquet(f"{inc}/log")
-    keep = log.orderBy("landed_at", "batch_id").limit(2)
-    trimmed = f"{inc}/log-trimmed-{uuid.uuid4().hex[:6]}"
-    keep.write.parquet(trimmed)
-    bronze.ingest_incremental(spark, lines, f"{inc}/bronze", trimmed)
-    assert spark.read.parquet(f"{inc}/bronze").count() == full
+    root = scratch_dir(spark, "bronze-resume")
+    bronze.append_load(bronze.bronze_rows(lines), root, "stopped")
+    bronze.ingest_incremental(spark, lines.where("batch_id % 2 = 0"), root)
+    bronze.append_load(bronze.bronze_rows(lines), root, "stopped-again")
+    bronze.ingest_incremental(spark, lines, root)
+    whole = scratch_dir(spark, "bronze-whole")
+    bronze.ingest(spark, lines, whole)
+    found, expected = (bronze.read_bronze(spark, p).select(*bronze.BRONZE_COLUMNS) for p in (root, whole))
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+
+
+def test_a_new_drop_leaves_loaded_files_alone(spark, sf_small):
+    lines = landing.read_lines(spark, sf_small)
+    root = scratch_dir(spark, "bronze-append")
+    bronze.ingest_incremental(spark, lines.where("batch_id % 2 = 0"), root)
+    before = set(spark.read.parquet(root).inputFiles())
+    bronze.ingest_incremental(spark, lines, root)
+    assert before < set(spark.read.parquet(root).inputFiles())
+
+
+def test_each_stem_has_its_own_table(spark):
+    rows = [_line(1, "prints.json", 1, '{"user_id":1,"day":"2020-11-01"}'), _line(1, "prints.json", 2, "{"), _line(1, "promos.json", 1, '{"code":"x"}'),
+            _line(1, "pays.csv", 1, "user_id,total,pay_date,value_prop"), _line(1, "pays.csv", 2, "3,1.50,2020-11-01,a")]
+    root = scratch_dir(spark, "bronze-stems")
+    bronze.ingest_incremental(spark, _lines(spark, *rows), root)
+    assert [n for n in storage.list_names(spark, root) if n[0] != "_"] == ["stem=pays", "stem=prints", "stem=promos"]
+    prints = bronze.stem_table(spark, root, "prints").orderBy("line_no").collect()
+    assert [(r.user_id, r.day, r.text) for r in prints] == [(1, "2020-11-01", None), (None, None, "{")]
+    assert [(r.user_id, str(r.total)) for r in bronze.stem_table(spark, root, "pays").collect()] == [(3, "1.50")]
+    assert bronze.stem_table(spark, root, "promos").selectExpr("variant_get(fields, '$.code', 'string')").first()[0] == "x"
 
 
 def test_merge_equals_one_shot_aggregate(spark, sf_small):
@@ -232,7 +253,7 @@ def test_loaders_survive_drops_that_add_nothing(spark):
     first, both = _lines(spark, *twins, *notes), _lines(spark, *twins, *notes, *normal)
     assert {r.rows_written for r in bronze.ingest(spark, first, f"{root}/batch").collect()} == {0}
     for lines, rows in ((first, 0), (first, 0), (both, 1)):
-        log = bronze.ingest_incremental(spark, lines, f"{root}/bronze", f"{root}/log")
+        log = bronze.ingest_incremental(spark, lines, f"{root}/bronze")
         assert sum(r.rows_written for r in log.collect()) == rows
         assert merge.merge_drops(spark, lines, f"{root}/activity").count() == rows
 
@@ -240,8 +261,8 @@ def test_loaders_survive_drops_that_add_nothing(spark):
 def test_late_lines_that_reveal_a_collision_remove_the_drop(spark):
     root = scratch_dir(spark, "late-collision")
     early = _line(1, "prints.json", 1, '{"user_id":1}')
-    bronze.ingest_incremental(spark, _lines(spark, early), f"{root}/bronze", f"{root}/log")
+    bronze.ingest_incremental(spark, _lines(spark, early), f"{root}/bronze")
     assert bronze.feeds_from_bronze(spark, f"{root}/bronze").prints.count() == 1
-    log = bronze.ingest_incremental(spark, _lines(spark, early, _line(1, "prints.csv", 1, "a,b")), f"{root}/bronze", f"{root}/log").collect()
+    log = bronze.ingest_incremental(spark, _lines(spark, early, _line(1, "prints.csv", 1, "a,b")), f"{root}/bronze").collect()
     assert [(r.status, r.rows_written) for r in log] == [("rejected_collision", 0)]
     assert bronze.feeds_from_bronze(spark, f"{root}/bronze").prints.count() == 0
