@@ -3,7 +3,7 @@
 A text is kept when no rule rejects it, so the order of the rules changes
 only the work.  The order is chosen from a small sample: each rule's running
 time and the share of texts it rejects are measured, and the rules run by
-rejections per second of work.  A text rejected by one rule is not tested by
+rejections per second of work.  What a job takes without any rule is deducted.  A text rejected by one rule is not tested by
 the next.
 """
 
@@ -24,6 +24,10 @@ Rule = Callable[[Column, Column], Column]
 SYMBOLS = "[#*$%&|<>]"
 #: Texts read to estimate costs and selectivities.  They decide the order of the rules, never a verdict.
 SAMPLE_ROWS = 500
+#: Longest text in that sample, so that it stays small whatever the corpus holds.
+SAMPLE_CHARS = 20_000
+#: Times that each sampled text is tested, so that the tests take longer than starting the job.
+SAMPLE_REPEATS = 4
 
 
 def repeated_words(w: Column) -> Column:
@@ -110,22 +114,26 @@ MEASURED_RULES: dict[str, Rule] = {
 def ordered(docs: DataFrame, rules: Mapping[str, Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of ``rules``, by rejections per second of work on a sample."""
     # ``head`` reads no more partitions than it needs.
-    sample = docs.sparkSession.createDataFrame(docs.head(sample_rows), docs.schema).persist()
+    rows = docs.where(F.length(whole(text)) <= SAMPLE_CHARS).head(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, docs.schema).persist()
+    repeated = sample.withColumn(free_name(docs, "again"), F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_REPEATS))))
+
+    def tested(rule: Rule) -> tuple[int, float]:
+        rejected = F.count_if(let(words(whole(text)), lambda w: rule(whole(text), w)))
+        seconds, n = [], 0
+        for _ in range(3):  # the first run also compiles the expression
+            began = time.monotonic()
+            n = repeated.agg(rejected).first()[0]
+            seconds.append(time.monotonic() - began)
+        return n, min(seconds)
+
     try:
         sample.count()
-
-        def worth(name: str) -> float:
-            rejected = F.count_if(let(words(whole(text)), lambda w: rules[name](whole(text), w)))
-            seconds, n = [], 0
-            for _ in range(2):  # the first run also compiles the expression
-                began = time.monotonic()
-                n = sample.agg(rejected).first()[0]
-                seconds.append(time.monotonic() - began)
-            return n / min(seconds)
-
-        value = {name: worth(name) for name in rules}
+        idle = tested(lambda _, w: F.size(w) < 0)[1]
+        found = {name: tested(rule) for name, rule in rules.items()}
     finally:
         sample.unpersist()
+    value = {name: n / max(seconds - idle, idle / 100) for name, (n, seconds) in found.items()}
     return sorted(rules, key=lambda name: (-value[name], name))
 
 

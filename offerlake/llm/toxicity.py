@@ -8,7 +8,9 @@ of the text; a logistic curve turns both into a score from 0 to 1.
 
 The lexicon is learned from labelled texts: word beginnings that are much more
 frequent in toxic texts than in others.  Beginnings cover inflected forms.
-Words too short for that are learned, and found, as whole words.
+Words too short for that are learned, and found, as whole words.  Harmless
+phrases are learned as well: two words, one of them in the lexicon, that
+clean texts use at least as much as toxic ones.
 """
 
 from __future__ import annotations
@@ -35,8 +37,6 @@ from offerlake.sources.feeds import read_table
 MOST_LABELLED = 20_000
 #: Texts that must hold an entry, and how much likelier it must be in toxic ones.
 LEAST_TEXTS, LEAST_RATIO = 5, 8.0
-#: Strongest entries kept.
-MOST_ENTRIES = 5_000
 #: Lengths of the word beginnings that may become entries; shorter entries are whole words.
 BEGINNINGS = range(4, 11)
 
@@ -46,23 +46,33 @@ LOOK_ALIKES = {
     "α": "a", "ε": "e", "ι": "i", "κ": "k", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "ν": "v", "ı": "i",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a",
 }
-#: Phrases whose words are harmless there.
-HARMLESS = ("clown fish", "trash can", "trash bag", "trash bin", "trash collection", "pond scum", "soap scum")
 
 _FOLD = str.maketrans(LOOK_ALIKES)
 _WORD = regex.compile(r"\p{L}+")
+_PHRASE = regex.compile(r"(?<!\p{L})(\p{L}+) (\p{L}+)")
 
 
 def fold(text: str) -> str:
     return text.lower().translate(_FOLD)
 
 
+def _outside(hits: list[tuple[int, float]], phrases: list[tuple[int, int]]) -> Iterator[float]:
+    """Weights of the hits that don't begin in a phrase; both are in order of place."""
+    following, covered = 0, -1
+    for at, weight in hits:
+        while following < len(phrases) and phrases[following][0] <= at:
+            covered = max(covered, phrases[following][1])
+            following += 1
+        if at > covered:
+            yield weight
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Word beginnings and short whole words with weights, and harmless phrases (weight 0)."""
 
     weights: dict[str, float]
-    harmless: tuple[str, ...] = HARMLESS
+    harmless: tuple[str, ...] = ()
 
     def matcher(self) -> Callable[[str], tuple[float, int]]:
         """The function from a text to the sum of its weights and its length in words."""
@@ -74,7 +84,7 @@ class Lexicon:
         def match(text: str) -> tuple[float, int]:
             folded = fold(text)
             best: dict[int, float] = {}
-            harmless: list[range] = []
+            harmless: list[tuple[int, int]] = []
             for end, (length, weight, is_harmless) in found.iter(folded) if len(found) else ():
                 start = end - length + 1
                 if start and folded[start - 1].isalpha():
@@ -82,11 +92,11 @@ class Lexicon:
                 if length < BEGINNINGS.start and not is_harmless and folded[end + 1 : end + 2].isalpha():
                     continue
                 if is_harmless:
-                    harmless.append(range(start, end + 1))
+                    if not folded[end + 1 : end + 2].isalpha():
+                        harmless.append((start, end))
                 else:
                     best[start] = max(weight, best.get(start, 0.0))
-            total = sum(w for at, w in best.items() if not any(at in r for r in harmless))
-            return total, folded.count(" ") + folded.count("\n") + 1
+            return sum(_outside(sorted(best.items()), sorted(harmless))), folded.count(" ") + folded.count("\n") + 1
 
         return match
 
@@ -104,32 +114,55 @@ def _spread_out(labelled: DataFrame) -> DataFrame:
     def least(w: Column) -> Column:
         return F.array_min(F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, 5)])))
 
-    return sample.withColumn("copy", let(words(F.col("text")), least)).dropDuplicates(["copy", "toxic"]).drop("copy")
+    return sample.groupBy(let(words(F.col("text")), least).alias("copy"), "toxic").agg(F.min("text").alias("text")).drop("copy")
 
 
-def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Weigh word beginnings and short words by how much likelier they are in toxic texts."""
+def _one_sided(labelled: DataFrame, entries: Callable[[str], set[str]]) -> DataFrame:
+    """Entries of the texts with the number of texts and of toxic texts that
+    hold them, and ``ratio``: how much likelier they are in toxic ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts: Counter[str] = Counter()
             toxic: Counter[str] = Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = set(_WORD.findall(fold(text)))
-                own = {w[:n] for w in found for n in BEGINNINGS if n <= len(w)} | {w for w in found if len(w) < BEGINNINGS.start}
+                own = entries(fold(text))
                 texts.update(own)
                 if label:
                     toxic.update(own)
             yield pa.RecordBatch.from_pydict({"entry": list(texts), "texts": list(texts.values()), "toxic": [toxic[e] for e in texts]})
 
-    n, n_toxic = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
-    n_toxic = n_toxic or 0
+    n, n_toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     counts = labelled.select("text", "toxic").mapInArrow(run, "entry string, texts long, toxic long").groupBy("entry").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    ratio = (F.col("toxic") + 0.5) / (n_toxic + 1) / ((F.col("texts") - F.col("toxic") + 0.5) / (n - n_toxic + 1))
+    return counts.withColumn("ratio", (F.col("toxic") + 0.5) / (n_toxic + 1) / ((F.col("texts") - F.col("toxic") + 0.5) / (n - n_toxic + 1)))
+
+
+def _beginnings(folded: str) -> set[str]:
+    found = set(_WORD.findall(folded))
+    return {w[:n] for w in found for n in BEGINNINGS if n <= len(w)} | {w for w in found if len(w) < BEGINNINGS.start}
+
+
+def learn_lexicon(labelled: DataFrame) -> Lexicon:
+    """Weigh word beginnings and short words by how much likelier they are in
+    toxic texts, and find the phrases in which they are harmless.
+
+    Both lists are bounded by what ``LEAST_TEXTS`` of the labelled texts share.
+    """
     # One standard error less: rare entries must be the more one-sided.
-    weight = F.log(ratio) - 1 / F.sqrt(F.col("toxic"))
-    strong = counts.where((F.col("toxic") >= LEAST_TEXTS)).select("entry", weight.alias("weight")).where(F.col("weight") > math.log(LEAST_RATIO))
-    return Lexicon({r["entry"]: r["weight"] for r in strong.orderBy(F.desc("weight"), "entry").limit(MOST_ENTRIES).collect()})
+    weight = F.log("ratio") - 1 / F.sqrt("toxic")
+    strong = _one_sided(labelled, _beginnings).where(F.col("toxic") >= LEAST_TEXTS).select("entry", weight.alias("weight")).where(F.col("weight") > math.log(LEAST_RATIO))
+    weights = {r["entry"]: r["weight"] for r in strong.orderBy("entry").collect()}
+
+    def phrases(folded: str) -> set[str]:
+        def listed(word: str) -> bool:
+            return word in weights if len(word) < BEGINNINGS.start else any(word[:n] in weights for n in BEGINNINGS)
+
+        found = _PHRASE.findall(folded, overlapped=True)
+        known = {word: listed(word) for word in {w for pair in found for w in pair}}
+        return {f"{a} {b}" for a, b in found if known[a] or known[b]}
+
+    mild = _one_sided(labelled, phrases).where((F.col("texts") - F.col("toxic") >= LEAST_TEXTS) & (F.col("ratio") <= 1))
+    return Lexicon(weights, tuple(r["entry"] for r in mild.orderBy("entry").collect()))
 
 
 def match_lexicon(docs: DataFrame, lexicon: Lexicon, text: str = "text", into: str = "features") -> DataFrame:
@@ -177,7 +210,8 @@ def learn(labelled: DataFrame) -> Scorer:
     if sample.select("toxic").distinct().count() < 2:
         return Scorer(Lexicon({}), (0.0, 0.0), -40.0)
     lexicon = learn_lexicon(sample)
-    rows = match_lexicon(sample, lexicon).select(array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("label"))
+    matched = match_lexicon(sample, lexicon).repartition(1).sortWithinPartitions("toxic", "features")  # always summed up in the same order
+    rows = matched.select(array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("label"))
     curve = LogisticRegression(regParam=0.001).fit(rows)
     return Scorer(lexicon, tuple(float(f) for f in curve.coefficients), float(curve.intercept))
 

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from offerlake.llm import licenses, personal_data, quality, toxicity
 
 # All personal data below is made up for the test.
@@ -125,6 +127,44 @@ def test_short_insults_are_learned_as_whole_words(spark):
     assert match("a ZUG!")[0] > 0 and match("a zug")[0] > 0 and match("zugar zugs")[0] == 0
 
 
-def test_harmless_phrases_do_not_count():
-    match = toxicity.Lexicon({"clown": 2.0}).matcher()
-    assert match("a clown fish")[0] == 0 and match("a Clown, fish")[0] == 2.0 and match("unclown")[0] == 0
+def _matched(lexicon, text):
+    """Sum of weights, with every word start tried in turn."""
+    folded, total, phrases = toxicity.fold(text), 0, set()
+    starts = [i for i, c in enumerate(folded) if not (i and folded[i - 1].isalpha())]
+    for i in starts:
+        for phrase in lexicon.harmless:
+            if folded.startswith(phrase, i) and not folded[i + len(phrase) : i + len(phrase) + 1].isalpha():
+                phrases.update(range(i, i + len(phrase)))
+    for i in starts:
+        found = [w for e, w in lexicon.weights.items() if folded.startswith(e, i) and (len(e) > 3 or not folded[i + len(e) : i + len(e) + 1].isalpha())]
+        total += max(found, default=0) if i not in phrases else 0
+    return total
+
+
+def test_matcher_equals_trying_every_place():
+    lexicon = toxicity.Lexicon({"clown": 2.0, "clowni": 3.0, "zug": 1.0, "fish": 0.5}, ("clown fish", "fish clown", "a clown"))
+    rng = random.Random(4)
+    parts = ["clown", "Clowning", "f1sh", "fishy", "zug", "zugs", " ", " ", " ", ", ", "a", "ünclown", "\n"]
+    match = lexicon.matcher()
+    for _ in range(2000):
+        text = "".join(rng.choices(parts, k=12))
+        assert match(text)[0] == _matched(lexicon, text), text
+
+
+def test_long_texts_take_time_in_proportion():
+    text = "trash can " * 300_000 + "trash"  # with a square in it, this would take hours
+    assert toxicity.Lexicon({"trash": 2.0}, ("trash can",)).matcher()(text)[0] == 2.0
+
+
+def test_harmless_phrases_are_learned(spark):
+    # Made-up insult: "blorgish", harmless before "fish".
+    rows = [(f"stone river{i} " + ("you blorgish thing" if i % 4 == 0 else "the blorgish fish" if i % 20 == 1 else "garden"), int(i % 4 == 0)) for i in range(600)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    assert "blorgish fish" in toxicity.learn_lexicon(labelled).harmless
+    assert toxicity.learn(labelled) == toxicity.learn(labelled.repartition(5))
+
+
+def test_rules_are_ordered_by_rejections_per_second(texts):
+    slow = {"slow": lambda t, w: quality.repeated_words(w) < 0, "quick": lambda t, w: F.length(t) > 5, "idle": lambda t, w: F.length(t) < 0}
+    docs = texts(*[(i, f"word{i} " * 400) for i in range(300)], (300, "x" * 10**6))
+    assert quality.ordered(docs, slow)[0] == "quick"
