@@ -13,27 +13,29 @@ changed.  ``run_until_drained`` processes everything available and stops
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.dates import day_of
+from offerlake.operators.deltas import KeyedDeltas
 from offerlake.operators.upsert import PartitionedUpsert
 from offerlake.operators.wide import explode_counts
 from offerlake.operators.activity import trailing_activity
 from offerlake.plans import bronze as bronze_layer
 from offerlake.plans.features import FEATURE_COLUMNS
 from offerlake.plans.landing import QUARANTINE
-from offerlake.plans.merge import ACTIVITY
 from offerlake.plans.reference import FEED_CTES
 from offerlake.session import scratch_dir
 from offerlake.sources import landing, storage
-from offerlake.sources.feeds import MONEY, MONEY_SUM, MONEY_WIDE, read_table
+from offerlake.sources.feeds import MONEY, MONEY_SUM, MONEY_WIDE, keyed, read_table
 from offerlake.sources.sinks import read_own, replace_partitions
 
-STATE_BUCKETS = 16
-PRINT_COUNTS = "user_id bigint, day date, value_prop string, position bigint, copies bigint"
+SLOT = ["day", "user_id", "value_prop", "position"]
+SLOT_DDL = "day date, user_id bigint, value_prop string, position bigint"
+MEASURES_DDL = f"views bigint, clicks bigint, pays bigint, amount {MONEY_SUM}"
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
@@ -91,16 +93,18 @@ def _feed_streams(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def _events(streams: dict[str, DataFrame]) -> DataFrame:
-    """The three streams as one: ``user_id, value_prop, day, views, clicks, pays, amount``."""
+    """The streams as one: ``user_id, value_prop, position, day, views, clicks, pays, amount``."""
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    no_money = F.lit(None).cast(MONEY)
-    p = streams["prints"].select("user_id", F.col("event_data.value_prop").alias("value_prop"), day_of("day").alias("day"),
-                                 one.alias("views"), zero.alias("clicks"), zero.alias("pays"), no_money.alias("amount"))
-    t = streams["taps"].select("user_id", F.col("event_data.value_prop").alias("value_prop"), day_of("day").alias("day"),
-                               zero.alias("views"), one.alias("clicks"), zero.alias("pays"), no_money.alias("amount"))
-    y = streams["pays"].select("user_id", "value_prop", day_of("pay_date").alias("day"),
-                               zero.alias("views"), zero.alias("clicks"), one.alias("pays"), F.col("total").alias("amount"))
-    return p.unionByName(t).unionByName(y)
+
+    def events(feed: str, day: str, offer: str, position: F.Column, amount: F.Column) -> DataFrame:
+        counts = [(one if feed == counted else zero).alias(name) for counted, name in (("prints", "views"), ("taps", "clicks"), ("pays", "pays"))]
+        return streams[feed].select("user_id", F.col(offer).alias("value_prop"), position.alias("position"), day_of(day).alias("day"), *counts, amount.alias("amount"))
+
+    slot, no_money = F.col("event_data.position"), F.lit(None).cast(MONEY)
+    parts = [events(f, "day", "event_data.value_prop", slot, no_money) for f in ("prints", "taps") if f in streams]
+    if "pays" in streams:
+        parts.append(events("pays", "pay_date", "value_prop", F.lit(None).cast("long"), F.col("total")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _sums() -> list:
@@ -122,66 +126,65 @@ def stream_offer_daily_counts(spark: SparkSession, base: str, out: str | None =
 
 
 def stream_user_activity_state(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Per-user running counts, spend and last active day from the three streams."""
+    """Per-user running counts, spend and last active day from the three streams.
+
+    The sums live in the state store.  Each micro-batch writes the users that
+    it touched and no others.
+    """
     _use_rocksdb(spark)
     out = out or scratch_dir(spark, "stream_user_activity_state")
     events = _events(_feed_streams(spark, base)).where(F.col("user_id").isNotNull())
     state = events.groupBy("user_id").agg(*_sums(), F.max("day").alias("last_day"))
-    state = state.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(STATE_BUCKETS)))
-    table = PartitionedUpsert(spark, f"{out}/result", f"user_id bigint, bucket bigint, views bigint, clicks bigint, pays bigint, amount {MONEY_SUM}, last_day date", ["user_id"], "bucket", ["views", "clicks", "pays", "amount", "last_day"], mode="replace")
-    run_until_drained(state, f"{out}/checkpoint", upsert_handler(table))
-    return table.read().select("user_id", "views", "clicks", "pays", "amount", "last_day")
+    table = KeyedDeltas(spark, f"{out}/result", f"user_id bigint, {MEASURES_DDL}, last_day date", ["user_id"])
+    run_until_drained(state, f"{out}/checkpoint", table.add)
+    return table.read()
 
 
 # ------------------------------------------------------------------ click flags and features
 
-def _print_groups(prints: DataFrame) -> DataFrame:
-    return prints.select("user_id", day_of("day").alias("day"), F.col("event_data.value_prop").alias("value_prop"),
-                         F.col("event_data.position").alias("position")).groupBy("user_id", "day", "value_prop", "position").agg(
-        F.count(F.lit(1)).alias("copies"))
-
+def _reached_by(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows whose user, day and offer are in ``touched``, nulls included."""
+    names = ["user_id", "day", "value_prop"]
+    keys = touched.select(*[F.col(n).alias(f"_{n}") for n in names]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in names])
+    return rows.join(keys, same, "left_semi")
 
-def _flag_revisions(spark: SparkSession, prints_table: PartitionedUpsert, taps_table: PartitionedUpsert, revisions: str) -> Callable:
-    """Tap handler: publish the tap keys, then append the revised print flags."""
-    upsert = upsert_handler(taps_table)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        upsert(batch, epoch)
-        printed = prints_table.read()
-        revised = printed.join(batch.select("user_id", "day", "value_prop"), ["user_id", "day", "value_prop"]).withColumn("clicked", F.lit(1))
-        (revised.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(revisions))
-
-    return handle
+def _on_days(rows: DataFrame, days: Iterable[dt.date | None]) -> DataFrame:
+    """Rows of these days; Parquet skips what lies elsewhere."""
+    known = {d for d in days if d is not None}
+    return rows.where(F.col("day").isin(list(known)) | (F.col("day").isNull() if None in days else F.lit(False)))
 
 
-def _clicked_view(prints_table: PartitionedUpsert, taps_table: PartitionedUpsert) -> DataFrame:
-    printed = prints_table.read()
-    taps = taps_table.read()
-    flagged = printed.join(taps.select("user_id", "day", "value_prop", F.lit(1).alias("_t")), ["user_id", "day", "value_prop"], "left")
-    flagged = flagged.withColumn("clicked", F.coalesce("_t", F.lit(0)).cast("int"))
-    return explode_counts(flagged.select("user_id", "day", "value_prop", "position", "clicked", "copies"), "copies")
+def _days(rows: DataFrame) -> set[dt.date | None]:
+    return {r[0] for r in rows.select("day").distinct().collect()}
 
 
 def stream_print_clicked(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Click flags kept current as prints and taps stream in, in either order.
 
-    Prints are counted per (user, day, offer, position) and taps reduced to
-    their (user, day, offer) keys, both in the state store; each tap batch
-    appends the flags it turns on to a revisions table.  The current flags
-    are the join of the two published tables.
+    One query reads both streams and keeps their counts per user, day, offer
+    and screen slot in the state store.  For what a micro-batch touched, it
+    sets the flags anew in ``out/revisions``, whether the tap or the print
+    came last.
     """
     _use_rocksdb(spark)
     out = out or scratch_dir(spark, "stream_print_clicked")
-    streams = _feed_streams(spark, base)
-    prints_table = PartitionedUpsert(spark, f"{out}/prints", PRINT_COUNTS, ["user_id", "day", "value_prop", "position"], "day", ["copies"], mode="replace")
-    taps_table = PartitionedUpsert(spark, f"{out}/taps", "user_id bigint, day date, value_prop string, taps bigint", ["user_id", "day", "value_prop"], "day", ["taps"], mode="replace")
-    run_until_drained(_print_groups(streams["prints"]), f"{out}/checkpoint_prints", upsert_handler(prints_table))
-    taps = streams["taps"].select("user_id", day_of("day").alias("day"), F.col("event_data.value_prop").alias("value_prop")).where(
-        F.col("user_id").isNotNull() & F.col("day").isNotNull() & F.col("value_prop").isNotNull())
-    tap_keys = taps.groupBy("user_id", "day", "value_prop").agg(F.count(F.lit(1)).alias("taps"))
-    run_until_drained(tap_keys, f"{out}/checkpoint_taps", _flag_revisions(spark, prints_table, taps_table, f"{out}/revisions"))
-    return _clicked_view(prints_table, taps_table)
+    streams = {n: table_stream(spark, base, n) for n in ("prints", "taps")}
+    counts = _events(streams).groupBy(*SLOT).agg(F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
+    slots = KeyedDeltas(spark, f"{out}/slots", f"{SLOT_DDL}, views bigint, clicks bigint", SLOT)
+    flags = KeyedDeltas(spark, f"{out}/revisions", f"{SLOT_DDL}, clicked int, copies bigint", SLOT)
+    of_offer = Window.partitionBy("user_id", "day", "value_prop")
+    tapped = (F.max("clicks").over(of_offer) > 0) & F.col("user_id").isNotNull() & F.col("day").isNotNull() & F.col("value_prop").isNotNull()
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        slots.add(batch, epoch)
+        changed = read_own(spark, slots.root, slots.schema).where(F.col("epoch") == epoch)
+        reached = _reached_by(_on_days(slots.read(epoch), _days(changed)), changed)
+        flags.add(reached.withColumn("clicked", tapped.cast("int")).where("views > 0").select(*SLOT, "clicked", F.col("views").alias("copies")), epoch)
+
+    run_until_drained(counts, f"{out}/checkpoint", handle)
+    return explode_counts(flags.read().select("user_id", "day", "value_prop", "position", "clicked", "copies"), "copies")
 
 
 def _features_for(prints: DataFrame, daily: DataFrame, days: int) -> DataFrame:
@@ -197,49 +200,34 @@ def _features_for(prints: DataFrame, daily: DataFrame, days: int) -> DataFrame:
         F.coalesce("pays_3w", zero).alias("pays_3w"), F.coalesce("amount_3w", F.lit(0)).cast(MONEY_WIDE).alias("amount_3w"), "copies")
 
 
-def _feature_revisions(prints_table: PartitionedUpsert, daily_table: PartitionedUpsert, revisions: str, days: int) -> Callable:
-    """Daily handler: publish the changed daily keys, then append the feature
-    rows of every published print whose click flag or trailing window they
-    touch (the print's own day, or any of the ``days`` days after it)."""
-    upsert = upsert_handler(daily_table)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        upsert(batch, epoch)
-        printed = prints_table.read()
-        reach = F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days))).alias("day")
-        touched = batch.select("user_id", "value_prop", reach).distinct()
-        affected = printed.join(touched, ["user_id", "value_prop", "day"], "left_semi")
-        pairs = affected.select("user_id", "value_prop").distinct()
-        history = daily_table.read().join(pairs, ["user_id", "value_prop"], "left_semi")
-        revised = _features_for(affected, history, days)
-        (revised.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(revisions))
-
-    return handle
-
-
 def stream_print_features(spark: SparkSession, base: str, out: str | None = None, days: int = 21) -> DataFrame:
     """Per-print features kept current as the three feeds stream in.
 
-    Print counts per (user, day, offer, position) and daily activity per
-    (user, offer, day) live in the state store and are published per
-    micro-batch.  Each daily batch appends the revised feature rows of the
-    prints it affects to a revisions table; the current features are the
-    trailing window over the published daily table joined to the published
-    prints.
+    One query reads all feeds and keeps their counts per user, day, offer and
+    screen slot in the state store.  A change reaches the prints of its user
+    and offer on that day and the ``days`` days after it.  Only their features
+    are computed again, into ``out/revisions``, which holds the current ones.
     """
     _use_rocksdb(spark)
     out = out or scratch_dir(spark, "stream_print_features")
-    streams = _feed_streams(spark, base)
-    daily_table = PartitionedUpsert(spark, f"{out}/daily", ACTIVITY, ["user_id", "value_prop", "day"], "day", ["views", "clicks", "pays", "amount"], mode="replace")
-    prints_table = PartitionedUpsert(spark, f"{out}/prints", PRINT_COUNTS, ["user_id", "day", "value_prop", "position"], "day", ["copies"], mode="replace")
-    dated = streams["prints"].where(day_of("day").isNotNull())
-    run_until_drained(_print_groups(dated), f"{out}/checkpoint_prints", upsert_handler(prints_table))
-    keyed = _events(streams).where(F.col("user_id").isNotNull() & F.col("value_prop").isNotNull() & F.col("day").isNotNull())
-    daily = keyed.groupBy("user_id", "value_prop", "day").agg(*_sums())
-    run_until_drained(daily, f"{out}/checkpoint_daily", _feature_revisions(prints_table, daily_table, f"{out}/revisions", days))
-    features = _features_for(prints_table.read(), daily_table.read(), days)
-    return explode_counts(features, "copies").select(*FEATURE_COLUMNS)
+    counts = _events(_feed_streams(spark, base)).where(F.col("day").isNotNull()).groupBy(*SLOT).agg(*_sums())
+    slots = KeyedDeltas(spark, f"{out}/slots", f"{SLOT_DDL}, {MEASURES_DDL}", SLOT)
+    features = KeyedDeltas(spark, f"{out}/revisions", f"{SLOT_DDL}, clicked int, views_3w bigint, clicks_3w bigint, pays_3w bigint, amount_3w {MONEY_WIDE}, copies bigint", SLOT)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        slots.add(batch, epoch)
+        changed = read_own(spark, slots.root, slots.schema).where(F.col("epoch") == epoch)
+        touched = changed.select("user_id", "value_prop", F.explode(F.sequence(F.col("day"), F.date_add("day", days))).alias("day"))
+        reached = _days(touched)
+        current = slots.read(epoch)
+        prints = _reached_by(_on_days(current, reached).where("views > 0"), touched)
+        before = {day - dt.timedelta(n) for day in reached for n in range(days + 1)}
+        history = keyed(_on_days(current, before)).join(changed.select("user_id", "value_prop").distinct(), ["user_id", "value_prop"], "left_semi")
+        daily = history.groupBy("user_id", "value_prop", "day").agg(*_sums())
+        features.add(_features_for(prints.select(*SLOT, F.col("views").alias("copies")), daily, days), epoch)
+
+    run_until_drained(counts, f"{out}/checkpoint", handle)
+    return explode_counts(features.read(), "copies").select(*FEATURE_COLUMNS)
 
 
 def stream_late_row_monitor(spark: SparkSession, base: str, out: str | None = None, lateness_days: int = 3) -> DataFrame:

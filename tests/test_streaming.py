@@ -184,3 +184,33 @@ def test_release_of_a_repeated_micro_batch_changes_nothing(spark):
             gate.take(rows, epoch)
             assert gate.lines().count() == n
     assert sorted(map(tuple, gate.drops().collect())) == [(1, 2, 3, True), (2, 5, 1, False), (3, 0, 0, True)]
+
+
+def test_a_print_after_its_tap_emits_its_flag(spark):
+    """Rows made up for the test."""
+    from offerlake.sources.feeds import PRINT_DDL
+
+    base, out = scratch_dir(spark, "late-print"), scratch_dir(spark, "late-print-out")
+    first, late = ("2020-11-29", (1, "b"), 2), ("2020-11-30", (0, "a"), 1)
+    spark.createDataFrame([first], PRINT_DDL).coalesce(1).write.parquet(f"{base}/prints")
+    spark.createDataFrame([late], PRINT_DDL).coalesce(1).write.parquet(f"{base}/taps")
+    assert [r.clicked for r in jobs.stream_print_clicked(spark, base, out).collect()] == [0]
+    spark.createDataFrame([late], PRINT_DDL).coalesce(1).write.mode("append").parquet(f"{base}/prints")
+    jobs.stream_print_clicked(spark, base, out)
+    emitted = spark.read.parquet(f"{out}/revisions").where("epoch = 1").collect()
+    assert [(r.user_id, r.clicked, r.copies) for r in emitted] == [(1, 1, 1)]
+
+
+def test_deltas_keep_the_latest_row_through_compaction(spark):
+    from offerlake.operators.deltas import KeyedDeltas
+
+    table = KeyedDeltas(spark, scratch_dir(spark, "deltas"), "k bigint, v bigint", ["k"], compact_after=3)
+    assert table.read().count() == 0
+    expected = {}
+    for epoch in range(8):
+        rows = [(k, 10 * epoch) for k in (None, epoch, epoch // 2)]
+        expected.update(rows)
+        for _ in range(2):  # a micro-batch may be repeated
+            table.add(spark.createDataFrame([*dict(rows).items()], "k bigint, v bigint"), epoch)
+        assert dict(map(tuple, table.read().collect())) == expected
+    assert table._base() >= 5
