@@ -3,6 +3,7 @@
 Counts are kept in a cache table, keyed by the digest of the content and the
 digest of the tokenizer.  A run looks up the digests of its texts, encodes
 only the distinct texts that have no count yet, and appends their counts.
+While few are new, only they leave the tasks that read them.
 Another tokenizer, or another release of its library, has another digest and
 so never reads wrong counts.
 """
@@ -20,14 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlake.llm.slices import map_texts
-from offerlake.llm.text import free_name, whole
-from offerlake.session import scratch_dir
+from offerlake.llm.text import free_name, stored, whole
+from offerlake.session import checkpoint_root
 from offerlake.sources.feeds import read_table
 from offerlake.sources.storage import exists
 
 #: Documents with more tokens than this don't fit the model's context.
 CONTEXT_TOKENS = 4096
 
+#: New digests up to this number, some 20 MB, are sent to all tasks.
+SENT_DIGESTS = 200_000
+
 CACHE_DDL = "digest string, tokenizer string, n_tokens long"
 
 
@@ -66,9 +70,14 @@ def count_tokens(docs: DataFrame, model_file: str, cache: str, text: str = "text
     with open(model_file, "rb") as file:
         model = file.read()
     tokenizer = hashlib.sha256(model + sentencepiece.__version__.encode()).hexdigest()
-    contents = docs.select(F.sha2(whole(text), 256).alias("digest"), whole(text).alias("text")).distinct()
-    misses = contents.join(cached_counts(spark, cache, tokenizer), "digest", "left_anti")
-    _encoded(misses, model).select("digest", F.lit(tokenizer).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
+    contents = docs.select(F.sha2(whole(text), 256).alias("digest"), whole(text).alias("text"))
+    new = stored(contents.select("digest").distinct().join(cached_counts(spark, cache, tokenizer), "digest", "left_anti"), "new-digests")
+    if n := new.count():
+        if n <= SENT_DIGESTS:
+            misses = contents.join(F.broadcast(new), "digest", "left_semi").distinct()
+        else:
+            misses = contents.distinct().join(new, "digest", "left_semi")
+        _encoded(misses, model).select("digest", F.lit(tokenizer).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
 
     digest = free_name(docs, "digest")
     counts = cached_counts(spark, cache, tokenizer).withColumnsRenamed({"digest": digest, "n_tokens": into})
@@ -79,9 +88,9 @@ def documents_token_counts(spark: SparkSession, base: str, model_file: str | Non
     """Bytes and tokens of each document, and whether it exceeds the context.
 
     The model defaults to the 32k one in the folder that TOKENIZER_DIR names,
-    the cache to a new one for this run.
+    the cache to the one that all runs share under ``spark.checkpoint.dir``.
     """
     model = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, base, "documents").select("doc_id", "text", F.octet_length(whole("text")).cast("long").alias("n_bytes"))
-    counted = count_tokens(docs, model, cache or scratch_dir(spark, "token-counts"))
+    counted = count_tokens(docs, model, cache or f"{checkpoint_root(spark)}/offerlake-token-counts")
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
