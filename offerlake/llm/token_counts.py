@@ -71,9 +71,12 @@ def count_tokens(docs: DataFrame, model_file: str, cache: str, text: str = "text
         model = file.read()
     tokenizer = hashlib.sha256(model + sentencepiece.__version__.encode()).hexdigest()
     contents = docs.select(F.sha2(whole(text), 256).alias("digest"), whole(text).alias("text"))
-    new = stored(contents.select("digest").distinct().join(cached_counts(spark, cache, tokenizer), "digest", "left_anti"), "new-digests")
+    looked_up = stored(contents.select("digest").distinct().join(cached_counts(spark, cache, tokenizer), "digest", "left"), "looked-up-digests")
+    new = looked_up.where(F.col("n_tokens").isNull()).select("digest")
     if n := new.count():
-        if n <= SENT_DIGESTS:
+        if n == looked_up.count():
+            misses = contents.distinct()
+        elif n <= SENT_DIGESTS:
             misses = contents.join(F.broadcast(new), "digest", "left_semi").distinct()
         else:
             misses = contents.distinct().join(new, "digest", "left_semi")
