@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.dates import iso_week, iso_year, week_start
 from offerlake.functions.offers import canonical_offer
 from offerlake.operators.activity import daily_activity
-from offerlake.operators.clicks import flag_clicked
+from offerlake.operators.clicks import count_clicked, flag_clicked
 from offerlake.plans.features import build_print_features
 from offerlake.plans.periods import between, newest_day, period_label, periods_for
 from offerlake.plans.reference import FEED_CTES, features_sql
@@ -55,8 +55,10 @@ def print_clicked(spark: SparkSession, base: str) -> DataFrame:
 
 def offer_daily_ctr(spark: SparkSession, base: str) -> DataFrame:
     """Per day and offer: prints, clicked prints and click-through rate."""
-    flagged = _flagged_prints(Feeds.read(spark, base)).where(F.col("day").isNotNull() & F.col("value_prop").isNotNull())
-    agg = flagged.groupBy("day", "value_prop").agg(F.count(F.lit(1)).alias("prints"), F.sum("clicked").cast("long").alias("clicked"))
+    feeds = Feeds.read(spark, base)
+    prints = conform_views(feeds.prints).where(F.col("day").isNotNull() & F.col("value_prop").isNotNull())
+    counted = count_clicked(prints, conform_views(feeds.taps))
+    agg = counted.groupBy("day", "value_prop").agg(F.sum("prints").alias("prints"), F.sum("clicked").alias("clicked"))
     return agg.withColumn("ctr", F.col("clicked") / F.col("prints"))
 
 
