@@ -27,6 +27,6 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = stored(small.union(least).distinct(), "links")
-        before, state = state, links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
+        before, state = state, links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20, 0)"))).first()
         if state == before:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -69,6 +69,7 @@ def test_near_copies_match_brute_force(texts, monkeypatch):
     expected = _brute_force(rows)
     for block in (1_000, 15):  # one task per family, then several
         monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+        monkeypatch.setattr(near_copies, "BLOCK_SKETCHES", 2 * block)
         found = near_copies.near_copies(texts(*rows)).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
         assert all(r.kept == (r.doc_id == r.component_id) for r in found)
