@@ -7,16 +7,22 @@ form feed and carriage return.  A null text counts as the empty text.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.session import scratch_dir
+from offerlake.sources.storage import remove_own
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
+#: Folders that ``stored`` has written inside the current ``superseded`` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def whole(text: str | Column) -> Column:
     """The text, with null as the empty text."""
@@ -51,9 +57,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def superseded(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Give a function that deletes what ``stored`` wrote so far inside this
+    block, apart from the latest table.
+
+    Call it only when nothing but that table is read any more.
+    """
+    written: list[str] = []
+    outer = _written.set(written)
+
+    def delete() -> None:
+        while len(written) > 1:
+            remove_own(spark, written.pop(0))
+
+    try:
+        yield delete
+    finally:
+        _written.reset(outer)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
