@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.llm import byte_bpe, exact_copies, mixing, near_copies, quality
-from offerlake.llm.text import stored
+from offerlake.llm.text import stored, superseded
 from offerlake.sources.feeds import read_table
 
 
@@ -50,8 +50,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents``."""
+    """All stages over the table ``documents``.
+
+    Once a stage's documents are written, those of the stage before and all
+    intermediate tables are deleted.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with superseded(spark) as delete_superseded:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            delete_superseded()
     return docs
