@@ -7,6 +7,8 @@ import corpus_pipeline
 from pyspark.sql import functions as F
 
 from offerlake.llm import mixing, shards
+from offerlake.session import checkpoint_root
+from offerlake.sources.storage import list_names
 
 
 def _targets(sizes):
@@ -75,6 +77,14 @@ def test_shards_are_equal_and_gapless(texts):
         assert all(sorted(r.slot for r in rows if r.shard == s) == list(range(k)) for s, k in sizes.items())
 
 
+def test_pipeline_leaves_only_its_result(spark, sf_small):
+    runs = f"{checkpoint_root(spark)}/offerlake-runs"
+    before = set(list_names(spark, runs))
+    docs = corpus_pipeline.run(spark, sf_small)
+    (left,) = set(list_names(spark, runs)) - before
+    assert left.startswith("token-ids-") and docs.count() > 0
+
+
 def test_pipeline_stages_accept_odd_tables(spark, texts, sf_small, odd):
     for base in (sf_small, odd):
         assert corpus_pipeline.run(spark, base).where("size(ids) > 0").count() > 0
