@@ -2,8 +2,8 @@
 
 Every micro-batch adds the rows that it changed as a partition ``epoch`` of its
 own; a repeated micro-batch replaces its partition.  Readers take the latest
-row of each key.  Now and then the latest rows are written out as a new base,
-so that readers need few partitions.
+row of each key, or in a table of sums what its rows add up to.  Now and then
+these are written out as a new base, so that readers need few partitions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.sources import storage
-from offerlake.sources.sinks import read_own, replace_partitions, write_table
+from offerlake.sources.sinks import read_own, write_table
 
 #: Micro-batches between two bases.
 COMPACT_AFTER = 50
@@ -22,34 +22,52 @@ class KeyedDeltas:
     """The table under ``root`` with the columns of ``schema``.
 
     ``keys`` name a row, nulls included.  Rows are laid out by the first key,
-    so filter by that one to read little.
+    so filter by that one to read little.  With ``sums``, a micro-batch's rows
+    are added to earlier ones of their keys instead of replacing them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str], compact_after: int = COMPACT_AFTER):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str], compact_after: int = COMPACT_AFTER, sums: bool = False):
         self.spark, self.root, self.schema, self.keys, self.compact_after = spark, root.rstrip("/"), f"{schema}, epoch int", keys, compact_after
+        self.sums = sums
 
     def _base(self) -> int:
         """The last micro-batch that the current base covers."""
         return max((int(name) for name in storage.list_names(self.spark, f"{self.root}/_bases") if name.isdigit()), default=-1)
 
-    def read(self, until: int | None = None) -> DataFrame:
-        """The latest row of each key, after micro-batch ``until`` if that is given."""
+    def read_dated(self, until: int | None = None, together: list[str] | None = None) -> DataFrame:
+        """The row of each key and the last micro-batch ``epoch`` that changed it.
+
+        ``together`` names keys whose rows are wanted in one partition, as for
+        a window over them, which then needs no shuffle of its own.
+        """
         base = self._base()
         rows = read_own(self.spark, self.root, self.schema).where(F.col("epoch") > base)
         if until is not None:
             rows = rows.where(F.col("epoch") <= until)
         if base >= 0:
             rows = rows.unionByName(read_own(self.spark, f"{self.root}/_base_{base}", self.schema))
-        values = [c for c in rows.columns if c not in (*self.keys, "epoch")]
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "epoch").alias("latest")).select(*self.keys, "latest.*")
+        if together:
+            rows = rows.repartition(*together)
+        values = [f for f in rows.schema.fields if f.name not in (*self.keys, "epoch")]
+        merged = [(F.sum(f.name).cast(f.dataType) if self.sums else F.max_by(f.name, "epoch")).alias(f.name) for f in values]
+        return rows.groupBy(*self.keys).agg(*merged, F.max("epoch").alias("epoch"))
+
+    def read(self, until: int | None = None) -> DataFrame:
+        """The row of each key, after micro-batch ``until`` if that is given."""
+        return self.read_dated(until).drop("epoch")
+
+    def changed(self, epoch: int) -> DataFrame:
+        """The rows that micro-batch ``epoch`` added."""
+        return read_own(self.spark, self.root, self.schema).where(F.col("epoch") == epoch)
 
     def add(self, rows: DataFrame, epoch: int) -> None:
-        """Set the rows that micro-batch ``epoch`` changed."""
-        replace_partitions(rows.withColumn("epoch", F.lit(epoch)), self.root, ["epoch"])
+        """Add the rows that micro-batch ``epoch`` changed."""
+        (rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(self.root))
         if epoch - self._base() >= self.compact_after:
             self.compact(epoch)
 
     def compact(self, epoch: int) -> None:
-        """Write the latest rows as the new base; it counts once its marker is there."""
-        write_table(self.read(epoch).repartitionByRange(self.keys[0]).withColumn("epoch", F.lit(epoch)), f"{self.root}/_base_{epoch}")
+        """Write the rows of all keys as the new base; it counts once its marker is there."""
+        write_table(self.read_dated(epoch).repartitionByRange(self.keys[0]), f"{self.root}/_base_{epoch}")
         storage.write_text(self.spark, f"{self.root}/_bases/{epoch}", "")

@@ -214,3 +214,30 @@ def test_deltas_keep_the_latest_row_through_compaction(spark):
             table.add(spark.createDataFrame([*dict(rows).items()], "k bigint, v bigint"), epoch)
         assert dict(map(tuple, table.read().collect())) == expected
     assert table._base() >= 5
+
+
+def _small_files(spark, name: str, files: int = 4) -> str:
+    """The three feeds, each in several files; rows made up for the test."""
+    from decimal import Decimal
+
+    from offerlake.sources.feeds import PAY_DDL, PRINT_DDL
+
+    base = scratch_dir(spark, name)
+    for i in range(files):
+        for feed in ("prints", "taps"):
+            spark.createDataFrame([(f"2020-11-{20 + i}", (0, "a"), 1), ("2020-11-20", (i, "a"), 2)], PRINT_DDL).coalesce(1).write.mode("append").parquet(f"{base}/{feed}")
+        spark.createDataFrame([(f"2020-11-{20 + i}", Decimal("1.50"), 1, "a")], PAY_DDL).coalesce(1).write.mode("append").parquet(f"{base}/pays")
+    return base
+
+
+def _micro_batches(spark, out: str) -> list[str]:
+    from offerlake.sources import storage
+
+    return [n for n in storage.list_names(spark, f"{out}/checkpoint/commits") if n.isdigit()]
+
+
+def test_features_take_a_backlog_of_small_files_at_once(spark):
+    base, out = _small_files(spark, "backlog-features"), scratch_dir(spark, "backlog-features-out")
+    got = jobs.stream_print_features(spark, base, out)
+    assert same_rows(got, features.build_print_features(features.Feeds.read(spark, base)))
+    assert spark.read.parquet(f"{out}/revisions").select("epoch").distinct().count() == 1
