@@ -241,3 +241,8 @@ def test_features_take_a_backlog_of_small_files_at_once(spark):
     got = jobs.stream_print_features(spark, base, out)
     assert same_rows(got, features.build_print_features(features.Feeds.read(spark, base)))
     assert spark.read.parquet(f"{out}/revisions").select("epoch").distinct().count() == 1
+
+def test_flags_take_a_backlog_of_small_files_at_once(spark):
+    base, out = _small_files(spark, "backlog-flags"), scratch_dir(spark, "backlog-flags-out")
+    assert same_rows(jobs.stream_print_clicked(spark, base, out), analytics.print_clicked(spark, base))
+    assert spark.read.parquet(f"{out}/revisions").select("epoch").distinct().count() == 1
