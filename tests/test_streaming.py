@@ -246,3 +246,22 @@ def test_flags_take_a_backlog_of_small_files_at_once(spark):
     base, out = _small_files(spark, "backlog-flags"), scratch_dir(spark, "backlog-flags-out")
     assert same_rows(jobs.stream_print_clicked(spark, base, out), analytics.print_clicked(spark, base))
     assert spark.read.parquet(f"{out}/revisions").select("epoch").distinct().count() == 1
+
+def test_running_counts_are_aggregated_once_per_micro_batch(spark):
+    from pyspark.sql import functions as F
+
+    from offerlake.operators.upsert import PartitionedUpsert
+
+    base, out = _small_files(spark, "counts-once"), scratch_dir(spark, "counts-once-out")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        seen.add(1)
+        return n
+
+    per_user = jobs.table_stream(spark, base, "prints").groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("n", counted("n"))
+    table = PartitionedUpsert(spark, f"{out}/result", "user_id bigint, n bigint", ["user_id"], "user_id", ["n"], mode="replace")
+    jobs.run_until_drained(per_user, f"{out}/checkpoint", jobs.upsert_handler(table))
+    assert sorted(map(tuple, table.read().select("user_id", "n").collect())) == [(1, 4), (2, 4)]
+    assert seen.value == 2
