@@ -265,3 +265,7 @@ def test_running_counts_are_aggregated_once_per_micro_batch(spark):
     jobs.run_until_drained(per_user, f"{out}/checkpoint", jobs.upsert_handler(table))
     assert sorted(map(tuple, table.read().select("user_id", "n").collect())) == [(1, 4), (2, 4)]
     assert seen.value == 2
+
+def test_late_rows_of_a_backlog_of_small_files_are_counted_at_once(spark):
+    report = jobs.stream_late_row_monitor(spark, _small_files(spark, "backlog-late", 5)).collect()
+    assert [(r.epoch, r.newest_day.isoformat(), r.rows, r.late_rows) for r in report] == [(0, "2020-11-24", 10, 6)]
