@@ -269,3 +269,12 @@ def test_running_counts_are_aggregated_once_per_micro_batch(spark):
 def test_late_rows_of_a_backlog_of_small_files_are_counted_at_once(spark):
     report = jobs.stream_late_row_monitor(spark, _small_files(spark, "backlog-late", 5)).collect()
     assert [(r.epoch, r.newest_day.isoformat(), r.rows, r.late_rows) for r in report] == [(0, "2020-11-24", 10, 6)]
+
+def test_drops_of_a_backlog_of_small_files_are_released_at_once(spark, odd):
+    from offerlake.streaming import releases
+
+    base, out = scratch_dir(spark, "backlog-drops"), scratch_dir(spark, "backlog-drops-out")
+    for table in ("landing_lines", "landing_manifests"):
+        spark.read.parquet(f"{odd}/{table}.parquet").repartition(4).write.parquet(f"{base}/{table}")
+    assert same_rows(releases.stream_drop_release(spark, base, out), releases.stream_drop_release(spark, odd))
+    assert _micro_batches(spark, out) == ["0"]
