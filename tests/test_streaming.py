@@ -278,3 +278,9 @@ def test_drops_of_a_backlog_of_small_files_are_released_at_once(spark, odd):
         spark.read.parquet(f"{odd}/{table}.parquet").repartition(4).write.parquet(f"{base}/{table}")
     assert same_rows(releases.stream_drop_release(spark, base, out), releases.stream_drop_release(spark, odd))
     assert _micro_batches(spark, out) == ["0"]
+
+def test_validation_takes_a_backlog_of_small_files_at_once(spark, odd):
+    base, out = scratch_dir(spark, "backlog-lines"), scratch_dir(spark, "backlog-lines-out")
+    spark.read.parquet(f"{odd}/landing_lines.parquet").repartition(4).write.parquet(f"{base}/landing_lines")
+    assert same_rows(jobs.stream_landing_validation(spark, base, out), landing.landing_validation(spark, odd))
+    assert _micro_batches(spark, out) == ["0"]
