@@ -284,3 +284,8 @@ def test_validation_takes_a_backlog_of_small_files_at_once(spark, odd):
     spark.read.parquet(f"{odd}/landing_lines.parquet").repartition(4).write.parquet(f"{base}/landing_lines")
     assert same_rows(jobs.stream_landing_validation(spark, base, out), landing.landing_validation(spark, odd))
     assert _micro_batches(spark, out) == ["0"]
+
+def test_user_state_takes_a_backlog_of_small_files_at_once(spark):
+    base, out = _small_files(spark, "backlog-users"), scratch_dir(spark, "backlog-users-out")
+    assert sorted((r.user_id, r.views, r.clicks, r.pays) for r in jobs.stream_user_activity_state(spark, base, out).collect()) == [(1, 4, 4, 4), (2, 4, 4, 0)]
+    assert spark.read.parquet(f"{out}/result").select("epoch").distinct().count() == 1
