@@ -289,3 +289,16 @@ def test_user_state_takes_a_backlog_of_small_files_at_once(spark):
     base, out = _small_files(spark, "backlog-users"), scratch_dir(spark, "backlog-users-out")
     assert sorted((r.user_id, r.views, r.clicks, r.pays) for r in jobs.stream_user_activity_state(spark, base, out).collect()) == [(1, 4, 4, 4), (2, 4, 4, 0)]
     assert spark.read.parquet(f"{out}/result").select("epoch").distinct().count() == 1
+
+def test_each_landing_line_is_checked_once(spark, odd, monkeypatch):
+    from pyspark.sql import functions as F
+
+    seen, failures = spark.sparkContext.accumulator(0), jobs.landing.validation_failures
+
+    def counted(n):
+        seen.add(1)
+        return n
+
+    found = landing.landing_validation(spark, odd).count()
+    monkeypatch.setattr(jobs.landing, "validation_failures", lambda lines: failures(lines).withColumn("line_no", F.udf(counted, "long").asNondeterministic()("line_no")))
+    assert jobs.stream_landing_validation(spark, odd).count() == found == seen.value
