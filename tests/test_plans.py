@@ -53,3 +53,13 @@ def test_no_cartesian_products_or_python_udfs(spark, sf_small):
         plan = plan_text(job(spark, sf_small))
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert node not in plan, (job.__name__, node)
+
+
+def aggregated_where_read(df) -> bool:
+    """Whether rows are aggregated before their first shuffle, by tasks that then
+    hold nearly all rows of a split when few of them are equal in their keys."""
+    return "HashAggregate" in plan_text(df).rsplit("Exchange", 1)[1]
+
+
+def test_daily_activity_is_shuffled_before_it_is_aggregated(spark, sf_small):
+    assert not aggregated_where_read(features.daily_activity_table(spark, sf_small))
