@@ -63,3 +63,7 @@ def aggregated_where_read(df) -> bool:
 
 def test_daily_activity_is_shuffled_before_it_is_aggregated(spark, sf_small):
     assert not aggregated_where_read(features.daily_activity_table(spark, sf_small))
+
+
+def test_trailing_activity_is_shuffled_once(spark, sf_small):
+    assert plan_text(features.trailing_activity_table(spark, sf_small)).count("Exchange") == 1
