@@ -5,13 +5,11 @@ tapped o on d, and ``views_3w``, ``clicks_3w``, ``pays_3w`` and
 ``amount_3w`` measure u's prints, taps and payments of o in the 21 days
 before d.
 
-Plan: the three feeds are cut to the days the features can look at, reduced
-to one row per (user, offer, day), windowed per (user, offer), and the result
-is left-joined back to the raw prints, so identical prints stay separate
-rows and the join never multiplies them.  The only wide operations are the
-daily aggregate (partial aggregation absorbs hot users), the window shuffle
-of already aggregated rows, and the final equi-join, whose skewed partitions
-adaptive execution splits.
+Plan: the three feeds are cut to the days the features can look at, shuffled
+once by user and offer, and reduced to one row per user, offer, day and screen
+slot.  A window over those rows gives the features.  Prints that are equal are
+counted until the end and then repeated, so each keeps its row and no print is
+joined or shuffled again.
 """
 
 from __future__ import annotations
@@ -21,11 +19,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.operators.activity import DAY_KEYS, daily_activity, trailing_activity
+from offerlake.operators.activity import DAY_KEYS, daily_activity, slot_activity, slot_features, trailing_activity
+from offerlake.operators.wide import explode_counts
 from offerlake.plans.periods import HISTORY_DAYS, between, periods_for
 from offerlake.plans.reference import FEED_CTES, features_sql
 from offerlake.session import scratch_dir
-from offerlake.sources.feeds import MONEY_WIDE, Feeds, conform_pays, conform_views
+from offerlake.sources.feeds import Feeds, conform_pays, conform_views
 from offerlake.sources.sinks import write_table
 
 FEATURE_COLUMNS = ["user_id", "day", "value_prop", "position", "clicked", "views_3w", "clicks_3w", "pays_3w", "amount_3w"]
@@ -38,40 +37,14 @@ def build_print_features(
     days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Features for prints dated ``lo``..``hi`` (every dated print when None)."""
-    prints = conform_views(feeds.prints)
-    taps = conform_views(feeds.taps)
-    pays = conform_pays(feeds.pays)
-    if lo is not None and hi is not None:
-        start = lo - dt.timedelta(days=days)
-        p_in, t_in, y_in = (between(x, start, hi) for x in (prints, taps, pays))
-        targets = between(prints, lo, hi)
-    else:
-        p_in, t_in, y_in = prints, taps, pays
-        targets = prints.where(F.col("day").isNotNull())
-    trailing = trailing_activity(daily_activity(p_in, t_in, y_in), days)
-    if lo is not None and hi is not None:
-        trailing = trailing.where(F.col("day").between(F.lit(lo), F.lit(hi)))
-    per_day = trailing.select(
-        *DAY_KEYS,
-        (F.col("clicks") > 0).cast("int").alias("_clicked"),
-        "views_3w",
-        "clicks_3w",
-        "pays_3w",
-        "amount_3w",
-    )
-    joined = targets.join(per_day, DAY_KEYS, "left")
-    zero = F.lit(0).cast("long")
-    return joined.select(
-        "user_id",
-        "day",
-        "value_prop",
-        "position",
-        F.coalesce("_clicked", F.lit(0)).cast("int").alias("clicked"),
-        F.coalesce("views_3w", zero).alias("views_3w"),
-        F.coalesce("clicks_3w", zero).alias("clicks_3w"),
-        F.coalesce("pays_3w", zero).alias("pays_3w"),
-        F.coalesce("amount_3w", F.lit(0)).cast(MONEY_WIDE).alias("amount_3w"),
-    )
+    tables = conform_views(feeds.prints), conform_views(feeds.taps), conform_pays(feeds.pays)
+    bounded = lo is not None and hi is not None
+    if bounded:
+        tables = [between(x, lo - dt.timedelta(days=days), hi) for x in tables]
+    rows = slot_features(slot_activity(*[x.where(F.col("day").isNotNull()) for x in tables]), days)
+    if bounded:
+        rows = rows.where(F.col("day").between(F.lit(lo), F.lit(hi)))
+    return explode_counts(rows, "copies", spread=False).select(*FEATURE_COLUMNS)
 
 
 def print_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -67,3 +67,7 @@ def test_daily_activity_is_shuffled_before_it_is_aggregated(spark, sf_small):
 
 def test_trailing_activity_is_shuffled_once(spark, sf_small):
     assert plan_text(features.trailing_activity_table(spark, sf_small)).count("Exchange") == 1
+
+
+def test_features_of_all_prints_are_shuffled_once(spark, sf_small):
+    assert plan_text(features.build_print_features(Feeds.read(spark, sf_small))).count("Exchange") == 1
