@@ -71,3 +71,10 @@ def test_trailing_activity_is_shuffled_once(spark, sf_small):
 
 def test_features_of_all_prints_are_shuffled_once(spark, sf_small):
     assert plan_text(features.build_print_features(Feeds.read(spark, sf_small))).count("Exchange") == 1
+
+
+def test_wide_row_estimate_is_shuffled_once_and_first(spark, sf_small):
+    from offerlake.plans import silver
+
+    estimate = silver.silver_daily_row_estimate(spark, sf_small)
+    assert plan_text(estimate).count("Exchange") == 1 and not aggregated_where_read(estimate)
