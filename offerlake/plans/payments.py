@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.dates import day_of
+from offerlake.operators.activity import together
 from offerlake.operators.upsert import PartitionedUpsert
 from offerlake.plans.reference import FEED_CTES
 from offerlake.session import scratch_dir
@@ -43,7 +44,7 @@ def attribute_payments(feeds: Feeds, days: int = CREDIT_DAYS) -> DataFrame:
         here = F.count_if(F.col("kind") == name) > 0
         return F.when(here, F.struct("day", F.min(F.when(F.col("kind") == name, F.col("position"))).alias("position"))).alias(name)
 
-    daily = events.groupBy("user_id", "value_prop", "day").agg(
+    daily = together(events, "user_id", "value_prop").groupBy("user_id", "value_prop", "day").agg(
         slot("tap"), slot("view"), F.count_if(F.col("kind") == "pay").alias("pays"), F.sum("total").alias("amount"))
     so_far = Window.partitionBy("user_id", "value_prop").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     latest = daily.select("value_prop", "day", "pays", "amount", *[F.last(k, ignorenulls=True).over(so_far).alias(k) for k in ("tap", "view")]).where("pays > 0")

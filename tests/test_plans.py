@@ -78,3 +78,9 @@ def test_wide_row_estimate_is_shuffled_once_and_first(spark, sf_small):
 
     estimate = silver.silver_daily_row_estimate(spark, sf_small)
     assert plan_text(estimate).count("Exchange") == 1 and not aggregated_where_read(estimate)
+
+
+def test_attribution_is_shuffled_before_it_is_aggregated(spark, sf_small):
+    from offerlake.plans import payments
+
+    assert not aggregated_where_read(payments.payment_attribution(spark, sf_small))
