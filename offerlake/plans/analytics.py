@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.dates import iso_week, iso_year, week_start
 from offerlake.functions.offers import canonical_offer
-from offerlake.operators.activity import daily_activity
+from offerlake.operators.activity import daily_activity, together
 from offerlake.operators.clicks import count_clicked, flag_clicked
 from offerlake.plans.features import build_print_features
 from offerlake.plans.periods import between, newest_day, period_label, periods_for
@@ -290,9 +290,8 @@ def offer_name_variants(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_prints_audit(spark: SparkSession, base: str) -> DataFrame:
     """Print rows occurring more than once (NULLs equal), with their copies."""
     prints = Feeds.read(spark, base).prints
-    grouped = prints.groupBy(
-        F.col("day"), F.col("user_id"), F.col("event_data.position").alias("position"), F.col("event_data.value_prop").alias("value_prop")
-    ).agg(F.count(F.lit(1)).alias("copies"))
+    rows = prints.select("day", "user_id", F.col("event_data.position").alias("position"), F.col("event_data.value_prop").alias("value_prop"))
+    grouped = together(rows, *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") >= 2)
 
 

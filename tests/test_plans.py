@@ -84,3 +84,9 @@ def test_attribution_is_shuffled_before_it_is_aggregated(spark, sf_small):
     from offerlake.plans import payments
 
     assert not aggregated_where_read(payments.payment_attribution(spark, sf_small))
+
+
+def test_duplicate_prints_are_shuffled_before_they_are_counted(spark, sf_small):
+    from offerlake.plans import analytics
+
+    assert not aggregated_where_read(analytics.duplicate_prints_audit(spark, sf_small))
