@@ -96,7 +96,7 @@ def user_engagement_profile(spark: SparkSession, base: str) -> DataFrame:
     f = _dated_feeds(Feeds.read(spark, base))
     no_money = F.lit(None).cast(MONEY)
     per_offer = (
-        f["prints"].where(F.col("user_id").isNotNull())
+        together(f["prints"].where(F.col("user_id").isNotNull()).select("user_id", "value_prop", "day"), "user_id", "value_prop")
         .groupBy("user_id", "value_prop")
         .agg(F.count(F.lit(1)).alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi"))
         .select("user_id", F.col("n").alias("views"), _zero().alias("clicks"), _zero().alias("pays"), no_money.alias("amount"),

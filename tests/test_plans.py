@@ -95,3 +95,9 @@ def test_duplicate_prints_are_shuffled_before_they_are_counted(spark, sf_small):
 def test_clicks_are_shuffled_before_they_are_counted(spark, sf_small):
     feeds = Feeds.read(spark, sf_small)
     assert not aggregated_where_read(gold.build_user_clicks_report(feeds, periods_for(feeds.prints)))
+
+
+def test_profiles_are_shuffled_before_offers_are_counted(spark, sf_small):
+    from offerlake.plans import analytics
+
+    assert not aggregated_where_read(analytics.user_engagement_profile(spark, sf_small))
