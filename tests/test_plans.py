@@ -101,3 +101,9 @@ def test_profiles_are_shuffled_before_offers_are_counted(spark, sf_small):
     from offerlake.plans import analytics
 
     assert not aggregated_where_read(analytics.user_engagement_profile(spark, sf_small))
+
+
+def test_click_to_pay_lag_is_shuffled_before_it_is_aggregated(spark, sf_small):
+    from offerlake.plans import analytics
+
+    assert not aggregated_where_read(analytics.click_to_pay_lag(spark, sf_small))
