@@ -107,3 +107,9 @@ def test_click_to_pay_lag_is_shuffled_before_it_is_aggregated(spark, sf_small):
     from offerlake.plans import analytics
 
     assert not aggregated_where_read(analytics.click_to_pay_lag(spark, sf_small))
+
+
+def test_last_week_features_are_shuffled_before_they_are_aggregated(spark, sf_small):
+    feeds = Feeds.read(spark, sf_small)
+    p = periods_for(feeds.prints)
+    assert not aggregated_where_read(features.build_print_features(feeds, p.last_start, p.last_end))
