@@ -302,3 +302,16 @@ def test_each_landing_line_is_checked_once(spark, odd, monkeypatch):
     found = landing.landing_validation(spark, odd).count()
     monkeypatch.setattr(jobs.landing, "validation_failures", lambda lines: failures(lines).withColumn("line_no", F.udf(counted, "long").asNondeterministic()("line_no")))
     assert jobs.stream_landing_validation(spark, odd).count() == found == seen.value
+
+def test_late_row_monitor_reads_each_print_once(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    seen, stream = spark.sparkContext.accumulator(0), jobs.table_stream
+
+    def counted(day):
+        seen.add(1)
+        return day
+
+    monkeypatch.setattr(jobs, "table_stream", lambda *args: stream(*args).withColumn("day", F.udf(counted, "string").asNondeterministic()("day")))
+    report = jobs.stream_late_row_monitor(spark, _small_files(spark, "late-once", 5)).collect()
+    assert [(r.rows, r.late_rows) for r in report] == [(10, 6)] and seen.value == 10
