@@ -30,13 +30,13 @@ from offerlake.sources.sinks import write_table
 FEATURE_COLUMNS = ["user_id", "day", "value_prop", "position", "clicked", "views_3w", "clicks_3w", "pays_3w", "amount_3w"]
 
 
-def build_print_features(
+def counted_print_features(
     feeds: Feeds,
     lo: dt.date | None = None,
     hi: dt.date | None = None,
     days: int = HISTORY_DAYS,
 ) -> DataFrame:
-    """Features for prints dated ``lo``..``hi`` (every dated print when None)."""
+    """As :func:`build_print_features`, but equal prints share a row with their number of ``copies``."""
     tables = conform_views(feeds.prints), conform_views(feeds.taps), conform_pays(feeds.pays)
     bounded = lo is not None and hi is not None
     if bounded:
@@ -44,7 +44,17 @@ def build_print_features(
     rows = slot_features(slot_activity(*[x.where(F.col("day").isNotNull()) for x in tables]), days)
     if bounded:
         rows = rows.where(F.col("day").between(F.lit(lo), F.lit(hi)))
-    return explode_counts(rows, "copies", spread=False).select(*FEATURE_COLUMNS)
+    return rows
+
+
+def build_print_features(
+    feeds: Feeds,
+    lo: dt.date | None = None,
+    hi: dt.date | None = None,
+    days: int = HISTORY_DAYS,
+) -> DataFrame:
+    """Features for prints dated ``lo``..``hi`` (every dated print when None)."""
+    return explode_counts(counted_print_features(feeds, lo, hi, days), "copies", spread=False).select(*FEATURE_COLUMNS)
 
 
 def print_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
