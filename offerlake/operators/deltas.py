@@ -38,7 +38,9 @@ class KeyedDeltas:
         """The row of each key and the last micro-batch ``epoch`` that changed it.
 
         ``together`` names keys whose rows are wanted in one partition, as for
-        a window over them, which then needs no shuffle of its own.
+        a window over them, which then needs no shuffle of its own.  Rows are
+        always shuffled before they are merged: most keys have a single row, so
+        merging each split where it is read would hold all of it in memory.
         """
         base = self._base()
         rows = read_own(self.spark, self.root, self.schema).where(F.col("epoch") > base)
@@ -46,8 +48,7 @@ class KeyedDeltas:
             rows = rows.where(F.col("epoch") <= until)
         if base >= 0:
             rows = rows.unionByName(read_own(self.spark, f"{self.root}/_base_{base}", self.schema))
-        if together:
-            rows = rows.repartition(*together)
+        rows = rows.repartition(*(together or self.keys))
         values = [f for f in rows.schema.fields if f.name not in (*self.keys, "epoch")]
         merged = [(F.sum(f.name).cast(f.dataType) if self.sums else F.max_by(f.name, "epoch")).alias(f.name) for f in values]
         return rows.groupBy(*self.keys).agg(*merged, F.max("epoch").alias("epoch"))

@@ -113,3 +113,21 @@ def test_last_week_features_are_shuffled_before_they_are_aggregated(spark, sf_sm
     feeds = Feeds.read(spark, sf_small)
     p = periods_for(feeds.prints)
     assert not aggregated_where_read(features.build_print_features(feeds, p.last_start, p.last_end))
+
+
+def test_streamed_events_are_shuffled_before_they_are_aggregated(spark):
+    from pyspark.sql import functions as F
+
+    from offerlake.streaming import jobs
+
+    events = spark.createDataFrame([], f"{jobs.SLOT_DDL}, views bigint")
+    assert not aggregated_where_read(jobs.slot_sums(events, F.sum("views").alias("views")))
+
+
+def test_revised_rows_are_shuffled_before_they_are_merged(spark):
+    from offerlake.operators.deltas import KeyedDeltas
+    from offerlake.session import scratch_dir
+
+    table = KeyedDeltas(spark, scratch_dir(spark, "revised-rows"), "id bigint, n bigint", ["id"])
+    table.add(spark.createDataFrame([(1, 2)], "id bigint, n bigint"), 0)
+    assert not aggregated_where_read(table.read())
